@@ -482,6 +482,20 @@ def repayment_behaviour(t: CreditTables) -> DataFrame:
     return attach_aggregate(spine_keys(t), repayment_rollup(t.installments_payments), KEY)
 
 
+def approx_distinct_credit_types(t: CreditTables, relative_sd: float = 0.02) -> DataFrame:
+    """Approximate distinct non-null CREDIT_TYPE per applicant (HyperLogLog++), 0 without rows.
+
+    The sketch has a fixed size per key, so it stays cheap where an exact
+    distinct count would have to keep every value of a key.
+    """
+    agg = t.bureau.groupBy(KEY).agg(
+        F.approx_count_distinct("CREDIT_TYPE", rsd=relative_sd).alias("approx_nb_distinct_credit_type")
+    )
+    return attach_aggregate(spine_keys(t), agg, KEY, {"approx_nb_distinct_credit_type": 0}).select(
+        KEY, "approx_nb_distinct_credit_type"
+    )
+
+
 def history_id_means(t: CreditTables) -> DataFrame:
     """Mean bureau and earlier-application identifiers per applicant (an identifier leak, opt-in)."""
     bureau = t.bureau.groupBy(KEY).agg(F.avg("SK_ID_BUREAU").alias("avg_magic_id_bureau"))
@@ -532,3 +546,4 @@ loan_current_status_query = _query(loan_current_status)
 pos_status_month_counts_query = _query(pos_status_month_counts)
 repayment_behaviour_query = _query(repayment_behaviour)
 history_id_means_query = _query(history_id_means)
+approx_distinct_credit_types_query = _query(approx_distinct_credit_types)

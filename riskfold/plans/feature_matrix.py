@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.encoders import apply_dictionary
+from riskfold.operators.scaling import min_max_scale, robust_scale, standard_scale
 from riskfold.plans import credit_features as cf
 from riskfold.plans.credit_encodings import category_dictionary
 from riskfold.sources.tables import CreditTables, load_credit_tables
@@ -162,3 +163,23 @@ def feature_matrix_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """One array of the 153 features per applicant."""
     return assemble_features(feature_matrix_wide(load_credit_tables(spark, base_dir)))
+
+
+def _scaled(spark: SparkSession, base_dir: str, scaler) -> DataFrame:
+    long = feature_matrix_long(load_credit_tables(spark, base_dir)).select(KEY, "split", "feature", "value")
+    return scaler(long).select(KEY, "split", "feature", "value")
+
+
+def standard_scale_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature standardised with train means and sample standard deviations."""
+    return _scaled(spark, base_dir, standard_scale)
+
+
+def min_max_scale_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature rescaled to the train range."""
+    return _scaled(spark, base_dir, min_max_scale)
+
+
+def robust_scale_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature centred on the train median and scaled by the train interquartile range."""
+    return _scaled(spark, base_dir, robust_scale)
