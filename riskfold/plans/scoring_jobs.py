@@ -44,14 +44,14 @@ from riskfold.operators.boosting import (
     tree_nodes,
 )
 from riskfold.operators.splits import holdout_split, stratified_folds
-from riskfold.plans.credit_encodings import string_columns
+from riskfold.plans.credit_encodings import category_dictionary, string_columns
 from riskfold.plans.feature_matrix import FEATURES, feature_matrix_wide
 from riskfold.session import shared_dir
 from riskfold.sources.store import is_complete, mark_complete, read_marker, tables_fingerprint
 from riskfold.sources.tables import CreditTables, load_credit_tables
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
-JOB_VERSION = "1"
+JOB_VERSION = "2"
 
 
 @dataclass(frozen=True)
@@ -88,12 +88,12 @@ BASELINE_JOB = JobSpec(
 # ---------------------------------------------------------------- features per job
 
 
-def full_job_features(t: CreditTables) -> tuple[DataFrame, list[str]]:
+def full_job_features(t: CreditTables, dictionary: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """(SK_ID_CURR, split, TARGET, 153 features) and the feature names."""
-    return feature_matrix_wide(t), list(FEATURES)
+    return feature_matrix_wide(t, dictionary), list(FEATURES)
 
 
-def baseline_job_features(t: CreditTables) -> tuple[DataFrame, list[str]]:
+def baseline_job_features(t: CreditTables, dictionary: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Application columns with strings coded by a train-fitted dictionary; unseen test values fail."""
     from riskfold.operators.encoders import label_encode
 
@@ -154,7 +154,11 @@ def _labelled_rows(wide: DataFrame, spec: JobSpec, features: list[str]) -> DataF
 
 def _run_job(spark: SparkSession, t: CreditTables, spec: JobSpec, folder: str) -> JobResult:
     started = _dt.datetime.now(_dt.timezone.utc)
-    wide, features = _FEATURES_OF[spec.name](t)
+    dictionary = None
+    if spec.name == "full":
+        category_dictionary(t).write.mode("overwrite").parquet(f"{folder}/dictionary")
+        dictionary = spark.read.parquet(f"{folder}/dictionary")
+    wide, features = _FEATURES_OF[spec.name](t, dictionary)
     _labelled_rows(wide, spec, features).write.mode("overwrite").parquet(f"{folder}/training")
     training_frame(wide.where(F.col("split") == "test"), features, KEY, None).write.mode("overwrite").parquet(
         f"{folder}/scoring"
@@ -337,7 +341,33 @@ def score_applicants(model: GBTClassificationModel, wide: DataFrame, features: l
 
 
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score the test applicants' current features with the saved final model."""
+    """Score the test applicants' current features with the saved final model and dictionary."""
     res = run_job(spark, base_dir, FULL_JOB)
-    wide = feature_matrix_wide(load_credit_tables(spark, base_dir)).where(F.col("split") == "test")
-    return score_applicants(res.model(), wide, res.features)
+    wide = feature_matrix_wide(load_credit_tables(spark, base_dir), res.table(spark, "dictionary"))
+    return score_applicants(res.model(), wide.where(F.col("split") == "test"), res.features)
+
+
+def stream_features(spark: SparkSession, base_dir: str, job: JobResult, new_applicants: DataFrame) -> DataFrame:
+    """Feature rows of newly arrived test applicants, using the job's saved dictionary.
+
+    Per-applicant history tables are first cut to the new applicants' keys
+    (a semi-join), so a micro-batch reads only its applicants' history;
+    previous_application stays whole because seller and channel frequencies
+    are taken over the whole table.
+    """
+    t = load_credit_tables(spark, base_dir)
+    keys = new_applicants.select(KEY)
+
+    def mine(df: DataFrame) -> DataFrame:
+        return df.join(keys, KEY, "left_semi")
+
+    scoped = CreditTables(
+        application_train=t.application_train.where(F.lit(False)),
+        application_test=new_applicants.select(*t.application_test.columns),
+        bureau=mine(t.bureau),
+        previous_application=t.previous_application,
+        pos_cash_balance=mine(t.pos_cash_balance),
+        credit_card_balance=mine(t.credit_card_balance),
+        installments_payments=mine(t.installments_payments),
+    )
+    return feature_matrix_wide(scoped, job.table(spark, "dictionary")).where(F.col("split") == "test")
