@@ -183,3 +183,29 @@ def min_max_scale_features_query(spark: SparkSession, base_dir: str) -> DataFram
 def robust_scale_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feature centred on the train median and scaled by the train interquartile range."""
     return _scaled(spark, base_dir, robust_scale)
+
+
+def features_for_keys(t: CreditTables, keys: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Wide feature rows of the applicants in ``keys`` only, from the full tables.
+
+    Per-applicant history is cut to those keys by a semi-join before any
+    aggregation, so the work follows the number of applicants asked for.
+    previous_application stays whole because seller and channel frequencies
+    are taken over the whole table, and the caller's ``dictionary`` keeps
+    category codes equal to a full run's.
+    """
+    keys = keys.select(KEY).distinct()
+
+    def mine(df: DataFrame) -> DataFrame:
+        return df.join(keys, KEY, "left_semi")
+
+    scoped = CreditTables(
+        application_train=mine(t.application_train),
+        application_test=mine(t.application_test),
+        bureau=mine(t.bureau),
+        previous_application=t.previous_application,
+        pos_cash_balance=mine(t.pos_cash_balance),
+        credit_card_balance=mine(t.credit_card_balance),
+        installments_payments=mine(t.installments_payments),
+    )
+    return feature_matrix_wide(scoped, dictionary)

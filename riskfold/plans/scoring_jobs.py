@@ -45,7 +45,7 @@ from riskfold.operators.boosting import (
 )
 from riskfold.operators.splits import holdout_split, stratified_folds
 from riskfold.plans.credit_encodings import category_dictionary, string_columns
-from riskfold.plans.feature_matrix import FEATURES, feature_matrix_wide
+from riskfold.plans.feature_matrix import FEATURES, feature_matrix_wide, features_for_keys
 from riskfold.session import shared_dir
 from riskfold.sources.store import is_complete, mark_complete, read_marker, tables_fingerprint
 from riskfold.sources.tables import CreditTables, load_credit_tables
@@ -348,26 +348,8 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_features(spark: SparkSession, base_dir: str, job: JobResult, new_applicants: DataFrame) -> DataFrame:
-    """Feature rows of newly arrived test applicants, using the job's saved dictionary.
-
-    Per-applicant history tables are first cut to the new applicants' keys
-    (a semi-join), so a micro-batch reads only its applicants' history;
-    previous_application stays whole because seller and channel frequencies
-    are taken over the whole table.
-    """
+    """Feature rows of newly arrived test applicants, using the job's saved dictionary."""
     t = load_credit_tables(spark, base_dir)
+    t = CreditTables(**{**t.as_dict(), "application_test": new_applicants.select(*t.application_test.columns)})
     keys = new_applicants.select(KEY)
-
-    def mine(df: DataFrame) -> DataFrame:
-        return df.join(keys, KEY, "left_semi")
-
-    scoped = CreditTables(
-        application_train=t.application_train.where(F.lit(False)),
-        application_test=new_applicants.select(*t.application_test.columns),
-        bureau=mine(t.bureau),
-        previous_application=t.previous_application,
-        pos_cash_balance=mine(t.pos_cash_balance),
-        credit_card_balance=mine(t.credit_card_balance),
-        installments_payments=mine(t.installments_payments),
-    )
-    return feature_matrix_wide(scoped, job.table(spark, "dictionary")).where(F.col("split") == "test")
+    return features_for_keys(t, keys, job.table(spark, "dictionary")).where(F.col("split") == "test")
