@@ -13,7 +13,7 @@ joined by key, never by position.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,20 @@ def spine_keys(t: CreditTables) -> DataFrame:
     return applicants(t).select(KEY)
 
 
+def _attach(
+    t: CreditTables, base: DataFrame | None, agg: DataFrame, defaults: dict | None, cols: Sequence[str]
+) -> DataFrame:
+    """Left-join a per-applicant aggregate onto ``base`` (default: the applicant keys).
+
+    With a ``base`` the result keeps all of its columns and adds ``cols``, so
+    several blocks can be attached in turn to one frame that is partitioned
+    by the key once.
+    """
+    keep = [KEY] if base is None else base.columns
+    frame = spine_keys(t) if base is None else base
+    return attach_aggregate(frame, agg, KEY, defaults).select(*keep, *cols)
+
+
 # ---------------------------------------------------------------- application blocks
 #
 # Each application block is a list of column expressions over the applicant
@@ -274,32 +288,43 @@ PRIOR_TIMING_COLUMNS = (
 )
 
 
-def _prior_applications(t: CreditTables, outcomes: bool, timing: bool) -> DataFrame:
-    """Outcome and/or timing measures from one aggregation of previous_application."""
+def prior_applications(
+    t: CreditTables, base: DataFrame | None = None, outcomes: bool = True, timing: bool = True
+) -> DataFrame:
+    """Outcome and/or timing measures from one aggregation of previous_application.
+
+    ``p_ratio_annuity_p_app`` divides by the applicant's own AMT_ANNUITY, taken
+    from ``base`` when given, else from the application tables.
+    """
     aggs = (_prior_outcome_aggs() if outcomes else []) + (_prior_timing_aggs() if timing else [])
     agg = t.previous_application.groupBy(KEY).agg(*aggs)
     defaults = dict(PRIOR_OUTCOME_DEFAULTS) if outcomes else {}
     if timing:
         defaults["p_count_revolving_loans"] = 0
-    base = applicants(t).select(KEY, F.col("AMT_ANNUITY").alias("_own_annuity"))
-    out = attach_aggregate(base, agg, KEY, defaults)
-    cols = [KEY]
+    if base is None:
+        frame, keep = applicants(t).select(KEY, F.col("AMT_ANNUITY").alias("_own_annuity")), [KEY]
+        own_annuity = F.col("_own_annuity")
+    else:
+        frame, keep = base, base.columns
+        own_annuity = F.col("AMT_ANNUITY")
+    out = attach_aggregate(frame, agg, KEY, defaults)
+    cols: list[str] = []
     if outcomes:
-        out = out.withColumn("p_ratio_annuity_p_app", safe_ratio("p_avg_payment_schedule", "_own_annuity"))
+        out = out.withColumn("p_ratio_annuity_p_app", safe_ratio("p_avg_payment_schedule", own_annuity))
         cols += PRIOR_OUTCOME_COLUMNS
     if timing:
         cols += PRIOR_TIMING_COLUMNS
-    return out.select(*cols)
+    return out.select(*keep, *cols)
 
 
-def prior_application_outcomes(t: CreditTables) -> DataFrame:
+def prior_application_outcomes(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """Counts, means and ratios of earlier applications by type and outcome."""
-    return _prior_applications(t, outcomes=True, timing=False)
+    return prior_applications(t, base, outcomes=True, timing=False)
 
 
-def prior_application_timing(t: CreditTables) -> DataFrame:
+def prior_application_timing(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """Decision age, due-date ages (revolving loans left out), start hour, revolving count."""
-    return _prior_applications(t, outcomes=False, timing=True)
+    return prior_applications(t, base, outcomes=False, timing=True)
 
 
 BUREAU_COLUMNS = (
@@ -319,7 +344,7 @@ BUREAU_DEFAULTS = {
 }
 
 
-def bureau_exposure(t: CreditTables) -> DataFrame:
+def bureau_exposure(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """Sixteen measures of each applicant's credit with other lenders."""
     active = F.col("CREDIT_ACTIVE")
     year = F.lit(365.25)
@@ -343,17 +368,16 @@ def bureau_exposure(t: CreditTables) -> DataFrame:
         ).cast("int").alias("b_currency"),
         F.sum("CNT_CREDIT_PROLONG").alias("b_credit_days_extension"),
     )
-    return attach_aggregate(spine_keys(t), agg, KEY, BUREAU_DEFAULTS).select(KEY, *BUREAU_COLUMNS)
+    return _attach(t, base, agg, BUREAU_DEFAULTS, BUREAU_COLUMNS)
 
 
-def sales_channel_size(t: CreditTables) -> DataFrame:
+def sales_channel_size(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """Mean table-wide frequency of each applicant's seller areas and sales channels."""
     prev = t.previous_application
     seller = frequency_mean_encode(prev, KEY, "SELLERPLACE_AREA", "p_avg_seller_size")
     channel = frequency_mean_encode(prev, KEY, "CHANNEL_TYPE", "p_avg_channel_size")
-    return attach_aggregate(attach_aggregate(spine_keys(t), seller, KEY), channel, KEY).select(
-        KEY, "p_avg_seller_size", "p_avg_channel_size"
-    )
+    with_seller = _attach(t, base, seller, None, ["p_avg_seller_size"])
+    return _attach(t, with_seller, channel, None, ["p_avg_channel_size"])
 
 
 CARD_COLUMNS = (
@@ -364,7 +388,9 @@ CARD_COLUMNS = (
 )
 
 
-def card_usage(t: CreditTables, months: tuple[int, int] | None = None) -> DataFrame:
+def card_usage(
+    t: CreditTables, months: tuple[int, int] | None = None, base: DataFrame | None = None
+) -> DataFrame:
     """Card count, average drawings by channel, total ATM drawings and days past due.
 
     Rows are matched to applicants by SK_ID_CURR and each row counts once,
@@ -387,7 +413,7 @@ def card_usage(t: CreditTables, months: tuple[int, int] | None = None) -> DataFr
         F.avg("SK_DPD").alias("cb_avg_day_past_due"),
         F.avg("SK_DPD_DEF").alias("cb_avg_day_past_due_tolerated"),
     )
-    return attach_aggregate(spine_keys(t), agg, KEY, {"cb_nb_of_credit_cards": 0}).select(KEY, *CARD_COLUMNS)
+    return _attach(t, base, agg, {"cb_nb_of_credit_cards": 0}, CARD_COLUMNS)
 
 
 def recent_card_usage(t: CreditTables) -> DataFrame:
@@ -412,10 +438,10 @@ LOAN_BALANCE_STATS = {
 }
 
 
-def loan_balance_stats(t: CreditTables) -> DataFrame:
+def loan_balance_stats(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """Twenty-five statistics of monthly instalment-loan snapshots, plus the row count."""
     agg = multi_stat_rollup(t.pos_cash_balance, KEY, LOAN_BALANCE_STATS, row_count_name="SK_ID_CURR_count")
-    return attach_aggregate(spine_keys(t), agg, KEY)
+    return _attach(t, base, agg, None, [c for c in agg.columns if c != KEY])
 
 
 LOAN_SNAPSHOT_COLUMNS = (
@@ -434,13 +460,13 @@ def latest_loan_status(pos_cash_balance: DataFrame) -> DataFrame:
     )
 
 
-def loan_current_status(t: CreditTables) -> DataFrame:
+def loan_current_status(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """Per applicant, loans whose latest snapshot is 'Active' and 'Completed'."""
     latest = latest_loan_status(t.pos_cash_balance)
     counts = category_count_pivot(
         latest, KEY, "NAME_CONTRACT_STATUS", ["Active", "Completed"], "pos_cash_NAME_CONTRACT_STATUS_"
     )
-    return attach_aggregate(spine_keys(t), counts, KEY)
+    return _attach(t, base, counts, None, [c for c in counts.columns if c != KEY])
 
 
 def pos_status_month_counts(t: CreditTables) -> DataFrame:
@@ -477,9 +503,10 @@ def repayment_rollup(installments_payments: DataFrame) -> DataFrame:
     )
 
 
-def repayment_behaviour(t: CreditTables) -> DataFrame:
+def repayment_behaviour(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """How short and how late each applicant pays: sum, mean, max, min, std, count."""
-    return attach_aggregate(spine_keys(t), repayment_rollup(t.installments_payments), KEY)
+    agg = repayment_rollup(t.installments_payments)
+    return _attach(t, base, agg, None, [c for c in agg.columns if c != KEY])
 
 
 def approx_distinct_credit_types(t: CreditTables, relative_sd: float = 0.02) -> DataFrame:

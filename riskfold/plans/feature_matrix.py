@@ -103,10 +103,22 @@ def feature_columns_of(frames: dict[str, DataFrame]) -> list[str]:
 
 
 def feature_matrix_wide(t: CreditTables, dictionary: DataFrame | None = None) -> DataFrame:
-    """SK_ID_CURR, split, TARGET and the 153 features, one row per applicant."""
+    """SK_ID_CURR, split, TARGET and the 153 features, one row per applicant.
+
+    The history blocks are attached one after another to the application
+    projection: each aggregates its table per applicant and is left-joined on
+    the key, so the applicant rows are shuffled by key once and every later
+    join reuses that partitioning. The two previous_application blocks share
+    one aggregation.
+    """
     wide = application_features(t, dictionary)
-    for _, fn in HISTORY_BLOCKS:
-        wide = wide.join(fn(t), on=KEY, how="inner")
+    wide = cf.prior_applications(t, wide, outcomes=True, timing=True)
+    wide = cf.bureau_exposure(t, wide)
+    wide = cf.sales_channel_size(t, wide)
+    wide = cf.card_usage(t, base=wide)
+    wide = cf.loan_balance_stats(t, wide)
+    wide = cf.loan_current_status(t, wide)
+    wide = cf.repayment_behaviour(t, wide)
     return wide.select(*ID_COLUMNS, *FEATURES)
 
 
