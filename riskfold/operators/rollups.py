@@ -42,11 +42,7 @@ def attach_aggregate(
     joined = spine.join(agg, on=key, how="left")
     if not defaults:
         return joined
-    cols = [
-        F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
-        for c in joined.columns
-    ]
-    return joined.select(*cols)
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
 def multi_stat_rollup(

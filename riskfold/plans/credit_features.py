@@ -94,9 +94,10 @@ def _attach(
     several blocks can be attached in turn to one frame that is partitioned
     by the key once.
     """
-    keep = [KEY] if base is None else base.columns
-    frame = spine_keys(t) if base is None else base
-    return attach_aggregate(frame, agg, KEY, defaults).select(*keep, *cols)
+    agg = agg.select(KEY, *cols)
+    if base is None:
+        return attach_aggregate(spine_keys(t), agg, KEY, defaults).select(KEY, *cols)
+    return attach_aggregate(base, agg, KEY, defaults)
 
 
 # ---------------------------------------------------------------- application blocks
@@ -302,19 +303,17 @@ def prior_applications(
     if timing:
         defaults["p_count_revolving_loans"] = 0
     if base is None:
-        frame, keep = applicants(t).select(KEY, F.col("AMT_ANNUITY").alias("_own_annuity")), [KEY]
+        frame = applicants(t).select(KEY, F.col("AMT_ANNUITY").alias("_own_annuity"))
         own_annuity = F.col("_own_annuity")
     else:
-        frame, keep = base, base.columns
-        own_annuity = F.col("AMT_ANNUITY")
+        frame, own_annuity = base, F.col("AMT_ANNUITY")
     out = attach_aggregate(frame, agg, KEY, defaults)
-    cols: list[str] = []
     if outcomes:
         out = out.withColumn("p_ratio_annuity_p_app", safe_ratio("p_avg_payment_schedule", own_annuity))
-        cols += PRIOR_OUTCOME_COLUMNS
-    if timing:
-        cols += PRIOR_TIMING_COLUMNS
-    return out.select(*keep, *cols)
+    if base is not None:
+        return out
+    cols = (list(PRIOR_OUTCOME_COLUMNS) if outcomes else []) + (list(PRIOR_TIMING_COLUMNS) if timing else [])
+    return out.select(KEY, *cols)
 
 
 def prior_application_outcomes(t: CreditTables, base: DataFrame | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from riskfold.operators.encoders import apply_dictionary
 from riskfold.operators.scaling import min_max_scale, robust_scale, standard_scale
 from riskfold.plans import credit_features as cf
 from riskfold.plans.credit_encodings import category_dictionary
+from riskfold.session import ensure_checkpoint_dir
 from riskfold.sources.tables import CreditTables, load_credit_tables
 
 KEY, LABEL = cf.KEY, cf.LABEL
@@ -177,8 +178,19 @@ def assemble_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return assemble_features(feature_matrix_wide(load_credit_tables(spark, base_dir)))
 
 
+def materialized_long(spark: SparkSession, t: CreditTables) -> DataFrame:
+    """The long matrix written once to the shared checkpoint folder.
+
+    Scalers read the matrix twice (statistics, then rows); checkpointing it
+    first keeps the 153-feature plan from running twice and cuts its lineage.
+    """
+    ensure_checkpoint_dir(spark)
+    wide = feature_matrix_wide(t).checkpoint(eager=True)
+    return to_long(wide, FEATURES).select(KEY, "split", "feature", "value")
+
+
 def _scaled(spark: SparkSession, base_dir: str, scaler) -> DataFrame:
-    long = feature_matrix_long(load_credit_tables(spark, base_dir)).select(KEY, "split", "feature", "value")
+    long = materialized_long(spark, load_credit_tables(spark, base_dir))
     return scaler(long).select(KEY, "split", "feature", "value")
 
 
