@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -131,14 +132,28 @@ def job_folder(spark: SparkSession, t: CreditTables, spec: JobSpec) -> str:
     return shared_dir(spark, "riskfold-jobs", f"{spec.name}-{digest}")
 
 
+_FOLDER_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _folder_lock(folder: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _FOLDER_LOCKS.setdefault(folder, threading.Lock())
+
+
 def run_job(spark: SparkSession, base_dir: str, spec: JobSpec) -> JobResult:
-    """Run the scoring job once per input and settings; later calls reuse the stored results."""
+    """Run the scoring job once per input and settings; later calls reuse the stored results.
+
+    Calls for the same job folder from several threads of one application
+    are serialised, so the second caller waits and then reuses the result.
+    """
     t = load_credit_tables(spark, base_dir)
     folder = job_folder(spark, t, spec)
-    if is_complete(spark, folder):
-        info = read_marker(spark, folder)
-        return JobResult(folder, info["features"], info)
-    return _run_job(spark, t, spec, folder)
+    with _folder_lock(folder):
+        if is_complete(spark, folder):
+            info = read_marker(spark, folder)
+            return JobResult(folder, info["features"], info)
+        return _run_job(spark, t, spec, folder)
 
 
 def _labelled_rows(wide: DataFrame, spec: JobSpec, features: list[str]) -> DataFrame:
