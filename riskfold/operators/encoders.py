@@ -180,3 +180,16 @@ def oof_target_encode(
             "_tv", "_ts", "_tn", "_fv", "_ff", "_s", "_n"
         )
     return out
+
+
+def one_hot_encode(df: DataFrame, col: str, values: Sequence[str], prefix: str | None = None, drop: bool = True) -> DataFrame:
+    """One 0/1 column ``<prefix><value>`` per listed value; NULL and unlisted values give all zeros.
+
+    The values are explicit (fitted elsewhere, e.g. the distinct values of a
+    training table), so every output column exists even when a value is absent.
+    """
+    prefix = f"{col}_" if prefix is None else prefix
+    out = df.withColumns(
+        {f"{prefix}{v}": F.when(F.col(col) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).cast("int") for v in values}
+    )
+    return out.drop(col) if drop else out

@@ -49,7 +49,9 @@ from riskfold.plans.credit_encodings import category_dictionary, string_columns
 from riskfold.plans.feature_matrix import FEATURES, feature_matrix_wide, features_for_keys
 from riskfold.session import shared_dir
 from riskfold.sources.store import is_complete, mark_complete, read_marker, tables_fingerprint
-from riskfold.sources.tables import CreditTables, load_credit_tables
+from riskfold.sources.ingest import read_declared
+from riskfold.sources.schemas import CREDIT_SCHEMAS
+from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 JOB_VERSION = "2"
@@ -148,6 +150,10 @@ def run_job(spark: SparkSession, base_dir: str, spec: JobSpec) -> JobResult:
     are serialised, so the second caller waits and then reuses the result.
     """
     t = load_credit_tables(spark, base_dir)
+    if spec.name == "baseline":
+        # The baseline reads its two files against their declared schemas; a drifted file fails here.
+        declared = {n: read_declared(spark, table_path(base_dir, n), CREDIT_SCHEMAS[n]) for n in spec.tables}
+        t = CreditTables(**{**t.as_dict(), **declared})
     folder = job_folder(spark, t, spec)
     with _folder_lock(folder):
         if is_complete(spark, folder):

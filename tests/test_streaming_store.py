@@ -108,3 +108,30 @@ def test_ingest_rejects_drifted_schema_and_stores_nan_as_null(spark):
         ingest_tables(spark, {"installments_payments": os.path.join(root, "bad")},
                       {"installments_payments": INSTALLMENTS_PAYMENTS}, os.path.join(root, "stored2"))
     assert not os.path.exists(os.path.join(root, "stored2"))
+
+
+def test_csv_read_checks_header_and_types(spark):
+    from riskfold.sources.ingest import read_declared
+    from riskfold.sources.schemas import BUREAU
+
+    root = tempfile.mkdtemp(prefix="csv-test-")
+    good = os.path.join(root, "bureau.csv")
+    with open(good, "w") as f:
+        f.write(",".join(BUREAU.fieldNames()) + "\n")
+        f.write("1,10,Active,currency_1,-100,0,,,,0,5.5,,Consumer credit,-3\n")
+    df = read_declared(spark, good, BUREAU, fmt="csv")
+    row = df.first()
+    assert row["SK_ID_BUREAU"] == 10 and row["AMT_CREDIT_SUM"] == 5.5 and row["DAYS_ENDDATE_FACT"] is None
+    bad = os.path.join(root, "bad.csv")
+    with open(bad, "w") as f:
+        f.write("SK_ID_CURR,OTHER\n1,2\n")
+    with pytest.raises(SchemaMismatch, match="bad.csv"):
+        read_declared(spark, bad, BUREAU, fmt="csv")
+
+
+def test_one_hot_encode_rows(spark):
+    from riskfold.operators.encoders import one_hot_encode
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "z")], "k long, c string")
+    got = {r["k"]: (r["c_a"], r["c_b"]) for r in one_hot_encode(df, "c", ["a", "b"]).collect()}
+    assert got == {1: (1, 0), 2: (0, 0), 3: (0, 0)}
