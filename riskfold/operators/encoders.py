@@ -68,14 +68,20 @@ def apply_dictionary(
     return _apply_by_join(df, dictionary, columns, null_safe, unseen_error)
 
 
-def _unseen(c: str, code):
+def _unseen_guard(c: str, code) -> "F.Column":
+    """A filter condition that fails the job on a value the dictionary does not know.
+
+    It is a filter, not part of the coded column, so the check runs even
+    when a later step prunes the column (a row count, for example).
+    """
     return F.when(
         code.isNull(), F.raise_error(F.lit(f"value not seen when fitting the dictionary, in column {c}"))
-    ).otherwise(code)
+    ).otherwise(F.lit(True))
 
 
 def _apply_inline(df: DataFrame, rows, columns: Sequence[str], null_safe: bool, unseen_error: bool) -> DataFrame:
     coded = {}
+    guards = []
     for c in columns:
         entries = [(r["value"], r["code"]) for r in rows if r["column_name"] == c]
         null_code = next((code for v, code in entries if v is None), None)
@@ -86,8 +92,10 @@ def _apply_inline(df: DataFrame, rows, columns: Sequence[str], null_safe: bool,
             F.element_at(lookup, value) if pairs else F.lit(None).cast("int")
         )
         if unseen_error:
-            code = _unseen(c, code)
+            guards.append(_unseen_guard(c, code))
         coded[c] = code.cast("int")
+    for guard in guards:
+        df = df.where(guard)
     return df.select(*[coded[c].alias(c) if c in coded else F.col(c) for c in df.columns])
 
 
@@ -101,7 +109,7 @@ def _apply_by_join(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
         out = out.join(d, cond, "left")
         code = F.col(f"_code_{c}")
         if unseen_error:
-            code = _unseen(c, code)
+            out = out.where(_unseen_guard(c, code))
         out = out.withColumn(c, code.cast("int")).drop(f"_v_{c}", f"_code_{c}")
     return out
 

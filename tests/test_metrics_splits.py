@@ -85,3 +85,16 @@ def test_oof_encoding_never_sees_own_fold(spark):
     for k, _, _, f, _ in train:
         if f == 0:
             assert got2[k] == got[k]
+
+
+def test_label_encode_fails_on_unseen_value_even_for_counts(spark):
+    from riskfold.operators.encoders import label_encode
+
+    train = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "k long, c string")
+    ok = spark.createDataFrame([(4, "b"), (5, None)], "k long, c string")
+    coded_train, coded_ok, _ = label_encode(train, ok, ["c"])
+    assert {r["k"]: r["c"] for r in coded_ok.collect()} == {4: 1, 5: 2}  # 'a' < 'b' < 'nan'
+    unseen = spark.createDataFrame([(6, "zz")], "k long, c string")
+    _, coded_bad, _ = label_encode(train, unseen, ["c"])
+    with pytest.raises(Exception, match="in column c"):
+        coded_bad.count()
