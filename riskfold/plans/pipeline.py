@@ -48,8 +48,8 @@ def sql_feature_step(
     if key not in result.columns:
         raise ValueError(f"the feature SQL must return the key column {key}")
     counted = result.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    checked = counted.withColumn(
-        "_n", F.when(F.col("_n") > 1, F.raise_error(F.lit(f"feature SQL returned a {key} more than once"))).otherwise(F.col("_n"))
+    checked = counted.where(
+        F.when(F.col("_n") > 1, F.raise_error(F.lit(f"feature SQL returned a {key} more than once"))).otherwise(F.lit(True))
     ).drop("_n")
     return base.join(checked, key, "left")
 

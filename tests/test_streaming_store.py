@@ -135,3 +135,15 @@ def test_one_hot_encode_rows(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (3, "z")], "k long, c string")
     got = {r["k"]: (r["c_a"], r["c_b"]) for r in one_hot_encode(df, "c", ["a", "b"]).collect()}
     assert got == {1: (1, 0), 2: (0, 0), 3: (0, 0)}
+
+
+def test_sql_feature_step_attaches_by_key_and_rejects_repeats(spark):
+    from riskfold.plans.pipeline import sql_feature_step
+
+    base = spark.createDataFrame([(1,), (2,)], "SK_ID_CURR long")
+    hist = spark.createDataFrame([(1, 5.0), (1, 7.0), (3, 1.0)], "SK_ID_CURR long, x double")
+    out = sql_feature_step(spark, base, "SELECT SK_ID_CURR, sum(x) AS s FROM {h} GROUP BY SK_ID_CURR", h=hist)
+    assert {r["SK_ID_CURR"]: r["s"] for r in out.collect()} == {1: 12.0, 2: None}
+    repeated = sql_feature_step(spark, base, "SELECT SK_ID_CURR, x FROM {h}", h=hist)
+    with pytest.raises(Exception, match="more than once"):
+        repeated.count()
