@@ -24,8 +24,8 @@ from riskfold.plans.credit_encodings import category_dictionary
 from riskfold.plans.credit_features import spine
 from riskfold.session import shared_dir
 from riskfold.sources.feature_store import BlockDef, materialize, read_block
-from riskfold.sources.store import table_fingerprint
-from riskfold.sources.tables import CreditTables, load_credit_tables
+from riskfold.sources.store import files_fingerprint, table_fingerprint
+from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
 
 KEY = fm.KEY
 APPLICATION_TABLES = ("application_train", "application_test")
@@ -52,16 +52,21 @@ BLOCK_VERSIONS = {name: "1" for name in BLOCK_HISTORY_TABLES}
 
 
 class _Fingerprints:
-    """Per-table content fingerprints, computed at most once per run."""
+    """Per-table fingerprints, computed at most once per run: file metadata when the
+    tables' folder is known (a listing, no scan), else the rows' content."""
 
-    def __init__(self, t: CreditTables):
+    def __init__(self, t: CreditTables, spark: SparkSession | None = None, base_dir: str | None = None):
         self.tables = t.as_dict()
+        self.spark, self.base_dir = spark, base_dir
         self.cache: dict[str, tuple[int, str]] = {}
 
     def of(self, names: Sequence[str]) -> str:
         for n in names:
             if n not in self.cache:
-                self.cache[n] = table_fingerprint(self.tables[n])
+                if self.base_dir is not None:
+                    self.cache[n] = files_fingerprint(self.spark, table_path(self.base_dir, n))
+                else:
+                    self.cache[n] = table_fingerprint(self.tables[n])
         payload = json.dumps({n: self.cache[n] for n in sorted(names)})
         return hashlib.sha256(payload.encode()).hexdigest()[:20]
 
@@ -71,10 +76,10 @@ def store_root(spark: SparkSession, base_dir: str) -> str:
     return shared_dir(spark, "riskfold-feature-store", hashlib.sha256(base_dir.encode()).hexdigest()[:16])
 
 
-def _block_defs(t: CreditTables) -> list[BlockDef]:
+def _block_defs(t: CreditTables, spark: SparkSession | None = None, base_dir: str | None = None) -> list[BlockDef]:
     frames = fm.block_frames(t)
     splits = spine(t).select(KEY, "split")
-    prints = _Fingerprints(t)
+    prints = _Fingerprints(t, spark, base_dir)
     defs = []
     for name in fm.BLOCK_NAMES:
         frame = frames[name]
@@ -93,9 +98,10 @@ def _block_defs(t: CreditTables) -> list[BlockDef]:
 
 
 def store_feature_blocks(
-    spark: SparkSession, t: CreditTables, root: str, force: Sequence[str] = ()
+    spark: SparkSession, t: CreditTables, root: str, force: Sequence[str] = (), base_dir: str | None = None
 ) -> dict:
-    return materialize(spark, root, _block_defs(t), force)
+    """Make every block current. With ``base_dir`` the input check lists file metadata only."""
+    return materialize(spark, root, _block_defs(t, spark, base_dir), force)
 
 
 def assemble_stored_matrix(spark: SparkSession, t: CreditTables, commits: dict) -> DataFrame:
@@ -111,7 +117,7 @@ def assemble_stored_matrix(spark: SparkSession, t: CreditTables, commits: dict)
 def feature_blocks_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store every feature block (reusing completed ones) and return the long matrix built from them."""
     t = load_credit_tables(spark, base_dir)
-    commits = store_feature_blocks(spark, t, store_root(spark, base_dir))
+    commits = store_feature_blocks(spark, t, store_root(spark, base_dir), base_dir=base_dir)
     return assemble_stored_matrix(spark, t, commits)
 
 
@@ -119,13 +125,13 @@ DEFAULT_REFRESH = ("bureau_exposure", "repayment_behaviour")
 
 
 def refresh_feature_blocks(
-    spark: SparkSession, t: CreditTables, root: str, names: Sequence[str]
+    spark: SparkSession, t: CreditTables, root: str, names: Sequence[str], base_dir: str | None = None
 ) -> DataFrame:
     """(block_name, n_rows, recomputed) after recomputing named and out-of-date blocks."""
     unknown = set(names) - set(fm.BLOCK_NAMES)
     if unknown:
         raise ValueError(f"unknown feature blocks: {sorted(unknown)}")
-    commits = store_feature_blocks(spark, t, root, force=names)
+    commits = store_feature_blocks(spark, t, root, force=names, base_dir=base_dir)
     rows = [(name, commits[name][0].n_rows, commits[name][1]) for name in fm.BLOCK_NAMES]
     return spark.createDataFrame(rows, "block_name string, n_rows bigint, recomputed boolean")
 
@@ -133,7 +139,7 @@ def refresh_feature_blocks(
 def feature_block_refresh(spark: SparkSession, base_dir: str, names: Sequence[str] = DEFAULT_REFRESH) -> DataFrame:
     """Recompute the named blocks (and any whose inputs changed); report every stored block."""
     t = load_credit_tables(spark, base_dir)
-    return refresh_feature_blocks(spark, t, store_root(spark, base_dir), names)
+    return refresh_feature_blocks(spark, t, store_root(spark, base_dir), names, base_dir=base_dir)
 
 
 # ---------------------------------------------------------------- incremental merge

@@ -48,7 +48,7 @@ from riskfold.operators.splits import holdout_split, stratified_folds
 from riskfold.plans.credit_encodings import category_dictionary, string_columns
 from riskfold.plans.feature_matrix import FEATURES, feature_matrix_wide, features_for_keys
 from riskfold.session import shared_dir
-from riskfold.sources.store import is_complete, mark_complete, read_marker, tables_fingerprint
+from riskfold.sources.store import is_complete, mark_complete, paths_fingerprint, read_marker
 from riskfold.sources.ingest import read_declared
 from riskfold.sources.schemas import CREDIT_SCHEMAS
 from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
@@ -128,9 +128,10 @@ class JobResult:
         return GBTClassificationModel.load(f"{self.folder}/final_model")
 
 
-def job_folder(spark: SparkSession, t: CreditTables, spec: JobSpec) -> str:
-    tables = {n: df for n, df in t.as_dict().items() if n in spec.tables}
-    digest = tables_fingerprint(tables, {"spec": repr(spec), "version": JOB_VERSION})
+def job_folder(spark: SparkSession, base_dir: str, spec: JobSpec) -> str:
+    """Result folder of a job: named by its settings and the file metadata of its inputs."""
+    paths = {n: table_path(base_dir, n) for n in spec.tables}
+    digest = paths_fingerprint(spark, paths, {"spec": repr(spec), "version": JOB_VERSION})
     return shared_dir(spark, "riskfold-jobs", f"{spec.name}-{digest}")
 
 
@@ -154,7 +155,7 @@ def run_job(spark: SparkSession, base_dir: str, spec: JobSpec) -> JobResult:
         # The baseline reads its two files against their declared schemas; a drifted file fails here.
         declared = {n: read_declared(spark, table_path(base_dir, n), CREDIT_SCHEMAS[n]) for n in spec.tables}
         t = CreditTables(**{**t.as_dict(), **declared})
-    folder = job_folder(spark, t, spec)
+    folder = job_folder(spark, base_dir, spec)
     with _folder_lock(folder):
         if is_complete(spark, folder):
             info = read_marker(spark, folder)

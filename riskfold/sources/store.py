@@ -30,6 +30,32 @@ def table_fingerprint(df: DataFrame) -> tuple[int, str]:
     return int(row["n"]), str(row["s"])
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> tuple[int, str]:
+    """(files, hash of every file's path, length and modification time) under ``path``.
+
+    Only file metadata is listed (the binary-file source reads no content when
+    the content column is not selected), so the check costs a listing, not a
+    scan. Rewriting a file changes it even when the rows are the same, which
+    errs on the side of recomputing.
+    """
+    meta = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+    )
+    h = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = meta.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).cast("string").alias("s")).first()
+    return int(row["n"]), str(row["s"])
+
+
+def paths_fingerprint(spark: SparkSession, paths: dict[str, str], extra: dict | None = None) -> str:
+    """Short hex digest over the named inputs' file metadata and any extra settings."""
+    parts = {name: files_fingerprint(spark, p) for name, p in sorted(paths.items())}
+    payload = json.dumps({"files": parts, "extra": extra or {}}, sort_keys=True, default=str)
+    return hashlib.sha256(payload.encode()).hexdigest()[:20]
+
+
 def tables_fingerprint(tables: dict[str, DataFrame], extra: dict | None = None) -> str:
     """Short hex digest over the named tables' fingerprints and any extra settings."""
     parts = {name: table_fingerprint(df) for name, df in sorted(tables.items())}
