@@ -157,8 +157,12 @@ def fit_with_early_stopping(
 ) -> StoppedFit:
     """Fit until ``patience`` rounds pass without a higher validation AUC, or ``max_rounds``.
 
-    The best round is the earliest with the greatest AUC; the returned model
-    is cut to the rounds training would have run (best + patience, or the cap).
+    The best round is the earliest with the greatest AUC. ``rounds_trained``
+    is where a round-by-round run would have stopped (best + patience, or the
+    cap) and the curve covers rounds 1..rounds_trained. The returned model
+    holds the last chunk's trees (at least ``rounds_trained``); its first
+    ``best_round`` trees are the selected model, and scores at that round come
+    from ``round_margins``.
     """
     rounds = min(first_chunk, max_rounds)
     while True:
@@ -180,11 +184,6 @@ def fit_with_early_stopping(
         rounds = min(max_rounds, rounds * 2)
 
 
-def cut_model(train: DataFrame, params: BoostParams, rounds: int) -> GBTClassificationModel:
-    """A model of exactly ``rounds`` trees (the prefix of any longer fit with the same seed)."""
-    return fit_rounds(train, params, rounds)
-
-
 def positive_probability(model: GBTClassificationModel, df: DataFrame, keep: Sequence[str], out_col: str) -> DataFrame:
     """keep... and the model's probability of class 1."""
     return model.transform(df).select(*keep, vector_to_array("probability")[1].alias(out_col))

@@ -61,3 +61,27 @@ def test_rollup_matches_python(spark, rows):
         assert r["n"] == len(xs) and r["x_count"] == len(vals)
         assert r["x_sum"] == pytest.approx(sum(vals), rel=1e-9, abs=1e-6)
         assert (r["x_mean"] is None) == (not vals)
+
+
+status_strategy = st.sampled_from(["Active", "Completed", "Signed", "Active ", None])
+loan_rows = st.lists(
+    st.tuples(st.integers(1, 4), st.integers(1, 3), st.one_of(st.none(), st.integers(-4, -1)), status_strategy),
+    max_size=30,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=loan_rows)
+def test_latest_row_matches_brute_force(spark, rows):
+    from riskfold.operators.rollups import latest_row_per_key
+
+    df = spark.createDataFrame(rows, "loan long, owner long, month long, status string")
+    got = {r["loan"]: (r["month"], r["status"], r["owner"]) for r in latest_row_per_key(df, "loan", "month", ["status"]).collect()}
+    expected = {}
+    for loan in {r[0] for r in rows}:
+        cands = [r for r in rows if r[0] == loan and r[2] is not None]
+        if not cands:
+            continue
+        best = min(cands, key=lambda r: (-r[2], r[3] is None, r[3] or "", r[1]))
+        expected[loan] = (best[2], best[3], best[1])
+    assert got == expected
