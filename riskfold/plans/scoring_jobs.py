@@ -154,7 +154,7 @@ def run_job(spark: SparkSession, base_dir: str, spec: JobSpec) -> JobResult:
     if spec.name == "baseline":
         # The baseline reads its two files against their declared schemas; a drifted file fails here.
         declared = {n: read_declared(spark, table_path(base_dir, n), CREDIT_SCHEMAS[n]) for n in spec.tables}
-        t = CreditTables(**{**t.as_dict(), **declared})
+        t = t.replace(**declared)
     folder = job_folder(spark, base_dir, spec)
     with _folder_lock(folder):
         if is_complete(spark, folder):
@@ -372,6 +372,6 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_features(spark: SparkSession, base_dir: str, job: JobResult, new_applicants: DataFrame) -> DataFrame:
     """Feature rows of newly arrived test applicants, using the job's saved dictionary."""
     t = load_credit_tables(spark, base_dir)
-    t = CreditTables(**{**t.as_dict(), "application_test": new_applicants.select(*t.application_test.columns)})
+    t = t.replace(application_test=new_applicants.select(*t.application_test.columns))
     keys = new_applicants.select(KEY)
     return features_for_keys(t, keys, job.table(spark, "dictionary")).where(F.col("split") == "test")
