@@ -75,11 +75,17 @@ def training_frame(
     return assembler.transform(filled).select(key, *(["label"] if label else []), *extra, "features")
 
 
-def sized_for_training(df: DataFrame, n_rows: int) -> DataFrame:
-    """Repartition so each task holds about ROWS_PER_TRAINING_PARTITION rows; tree
-    training runs several small jobs per round, so tiny inputs want few tasks."""
+def sized_for_training(df: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """Lay rows out for training: about ROWS_PER_TRAINING_PARTITION rows per task,
+    each row's task chosen by its key and rows sorted by key inside each task.
+
+    Row subsampling in tree training is seeded per partition, so the layout
+    must not depend on the order in which upstream shuffles delivered rows;
+    with it fixed by key, a recomputed job trains the same model. Tree training
+    also runs several small jobs per round, so tiny inputs want few tasks.
+    """
     n = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
-    return df.repartition(n)
+    return df.repartition(n, key).sortWithinPartitions(key)
 
 
 def fit_rounds(train: DataFrame, params: BoostParams, rounds: int) -> GBTClassificationModel:

@@ -54,7 +54,7 @@ from riskfold.sources.schemas import CREDIT_SCHEMAS
 from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
-JOB_VERSION = "2"
+JOB_VERSION = "3"
 
 
 @dataclass(frozen=True)
@@ -187,7 +187,7 @@ def _run_job(spark: SparkSession, t: CreditTables, spec: JobSpec, folder: str) -
     )
     labelled = spark.read.parquet(f"{folder}/training")
     n_labelled = labelled.count()
-    labelled = sized_for_training(labelled, n_labelled).cache()
+    labelled = sized_for_training(labelled, n_labelled, KEY).cache()
     scratch = f"{folder}/scratch"
 
     def holdout_fit():

@@ -31,6 +31,17 @@ def planted(spark):
     return training_frame(df, ["x1", "x2"], "k", "y").cache()
 
 
+def test_training_layout_does_not_depend_on_input_order(spark, planted):
+    from riskfold.operators.boosting import sized_for_training
+
+    a = fit_rounds(sized_for_training(planted, 1500, "k"), BoostParams(step_size=0.1), 6)
+    shuffled = planted.repartition(5).orderBy(F.rand(3))
+    b = fit_rounds(sized_for_training(shuffled, 1500, "k"), BoostParams(step_size=0.1), 6)
+    pa = a.transform(planted).select("k", vector_to_array("probability")[1].alias("p"))
+    pb = b.transform(planted).select("k", vector_to_array("probability")[1].alias("q"))
+    assert pa.join(pb, "k").where("p != q").count() == 0
+
+
 def test_margins_rebuilt_from_leaves_equal_model_margin(spark, planted):
     model = fit_rounds(planted, BoostParams(step_size=0.1), 12)
     folder = shared_dir(spark, "test-boosting")
