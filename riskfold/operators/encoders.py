@@ -1,11 +1,11 @@
 """Category encoders: ordinal dictionaries, label codes and target encodings.
 
 Dictionaries are DataFrames ``(column_name, value, code)`` fitted with one pass
-over the long (unpivoted) form of the category columns and applied with a join
-per column. A dictionary has one row per distinct value, so its size follows
-the number of categories, not the number of rows; adaptive execution
-broadcasts it when its measured size is small and falls back to a shuffle join
-otherwise.
+over the long (unpivoted) form of the category columns. A dictionary has one
+row per distinct value, so its size follows the number of categories, not the
+number of rows. It is applied as map lookups inside one projection when its
+size, checked at fit time, is within a fixed bound, and with one join per
+column beyond it.
 """
 
 from __future__ import annotations
