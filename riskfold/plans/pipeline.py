@@ -102,27 +102,23 @@ def column_transform(
     column (the column itself for passthrough). Unlisted columns are dropped.
     """
     train = df.where(F.col(split_col) == F.lit(train_value))
-    out_cols = [F.col(key), F.col(split_col)]
     stages = []
-    vector_outputs = []
+    outputs = []
     for i, (cols, kind) in enumerate(specs):
         cols = list(cols)
         if kind == "passthrough":
-            out_cols += [F.col(c) for c in cols]
+            outputs.append([F.col(c) for c in cols])
             continue
         tag = hashlib.sha1(f"{i}:{kind}:{cols}".encode()).hexdigest()[:8]
         st, vec_out = _stages(kind, cols, tag)
         stages += st
         if vec_out is None:
-            out_cols += [F.col(f"{c}_{kind}") for c in cols]
+            outputs.append([F.col(f"{c}_{kind}") for c in cols])
         else:
-            vector_outputs.append((vec_out, cols, kind))
-    model = Pipeline(stages=stages).fit(train) if stages else None
-    result = model.transform(df) if model else df
-    for vec_out, cols, kind in vector_outputs:
-        arr = vector_to_array(vec_out)
-        out_cols += [arr[j].alias(f"{c}_{kind}") for j, c in enumerate(cols)]
-    return result.select(*out_cols)
+            arr = vector_to_array(vec_out)
+            outputs.append([arr[j].alias(f"{c}_{kind}") for j, c in enumerate(cols)])
+    result = Pipeline(stages=stages).fit(train).transform(df) if stages else df
+    return result.select(F.col(key), F.col(split_col), *[c for group in outputs for c in group])
 
 
 # An example choice of transformers over a few applicant columns.

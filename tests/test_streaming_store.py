@@ -147,3 +147,19 @@ def test_sql_feature_step_attaches_by_key_and_rejects_repeats(spark):
     repeated = sql_feature_step(spark, base, "SELECT SK_ID_CURR, x FROM {h}", h=hist)
     with pytest.raises(Exception, match="more than once"):
         repeated.count()
+
+
+def test_column_transform_fits_on_training_rows_only(spark):
+    from riskfold.plans.pipeline import column_transform
+
+    rows = [(1, "train", 1.0, None), (2, "train", 3.0, 4.0), (3, "train", 5.0, 8.0),
+            (4, "test", 100.0, None), (5, "test", 3.0, 2.0)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, split string, a double, b double")
+    out = column_transform(df, [(["a"], "standard"), (["b"], "impute_median"), (["a"], "min_max"), (["b"], "passthrough")])
+    assert out.columns == ["SK_ID_CURR", "split", "a_standard", "b_impute_median", "a_min_max", "b"]
+    got = {r["SK_ID_CURR"]: r for r in out.collect()}
+    assert got[2]["a_standard"] == pytest.approx(0.0)
+    assert got[4]["a_standard"] == pytest.approx((100.0 - 3.0) / 2.0)
+    assert got[4]["a_min_max"] == pytest.approx((100.0 - 1.0) / 4.0)
+    assert got[1]["b_impute_median"] == pytest.approx(4.0) and got[4]["b_impute_median"] == pytest.approx(4.0)
+    assert got[5]["b"] == 2.0
