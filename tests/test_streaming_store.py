@@ -163,3 +163,20 @@ def test_column_transform_fits_on_training_rows_only(spark):
     assert got[4]["a_min_max"] == pytest.approx((100.0 - 1.0) / 4.0)
     assert got[1]["b_impute_median"] == pytest.approx(4.0) and got[4]["b_impute_median"] == pytest.approx(4.0)
     assert got[5]["b"] == 2.0
+
+
+def test_keyed_sink_snapshot_keeps_latest_rows(spark):
+    from riskfold.streaming.keyed_sink import compact, current_rows, write_batch
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="sink-test-"), "table")
+    schema = "k long, v string"
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], schema), folder, 0)
+    write_batch(spark.createDataFrame([(1, "c")], schema), folder, 1)
+    write_batch(spark.createDataFrame([(2, "d"), (3, "e")], schema), folder, 2)
+    compact(spark, folder, ["k"], 1)
+    assert {r["k"]: r["v"] for r in current_rows(spark, folder, ["k"], until=1).collect()} == {1: "c", 2: "b"}
+    write_batch(spark.createDataFrame([(2, "d"), (3, "e")], schema), folder, 2)  # a replayed batch
+    got = {r["k"]: r["v"] for r in current_rows(spark, folder, ["k"]).collect()}
+    assert got == {1: "c", 2: "d", 3: "e"}
+    compact(spark, folder, ["k"], 2)
+    assert {r["k"]: r["v"] for r in current_rows(spark, folder, ["k"]).collect()} == got
