@@ -142,11 +142,16 @@ def round_margins(model: GBTClassificationModel, df: DataFrame, leaves: DataFram
 
 
 def auc_curve(
-    spark: SparkSession, model: GBTClassificationModel, valid: DataFrame, key: str, folder: str
+    spark: SparkSession,
+    model: GBTClassificationModel,
+    valid: DataFrame,
+    key: str,
+    folder: str,
+    from_round: int = 1,
 ) -> DataFrame:
-    """(round, auc) on ``valid`` (which has a ``label`` column) for every round of the model."""
+    """(round, auc) on ``valid`` (which has a ``label`` column) for rounds ``from_round``.. of the model."""
     leaves = leaf_values(tree_nodes(spark, model, folder), model.treeWeights)
-    margins = round_margins(model, valid, leaves, key, keep=["label"])
+    margins = round_margins(model, valid, leaves, key, keep=["label"]).where(F.col("round") >= from_round)
     return exact_auc(margins, ["round"], "margin", "label").select("round", "auc")
 
 
@@ -171,9 +176,13 @@ def fit_with_early_stopping(
     from ``round_margins``.
     """
     rounds = min(first_chunk, max_rounds)
+    known: dict[int, float | None] = {}
     while True:
         model = fit_rounds(fit, params, rounds)
-        rows = sorted((int(r["round"]), r["auc"]) for r in auc_curve(spark, model, valid, key, folder).collect())
+        # The first trees of a longer fit equal the shorter fit's, so earlier rounds keep their AUC.
+        new = auc_curve(spark, model, valid, key, folder, from_round=len(known) + 1).collect()
+        known.update({int(r["round"]): r["auc"] for r in new})
+        rows = sorted(known.items())
         best_round, best_auc, since = 0, None, 0
         stopped_at = rounds
         for r, auc in rows:

@@ -72,3 +72,18 @@ def test_early_stopping_finds_the_signal(spark, planted):
     aucs = dict(res.curve)
     assert max(a for a in aucs.values() if a is not None) == res.best_auc
     assert min(r for r, a in aucs.items() if a == res.best_auc) == res.best_round
+
+
+def test_curve_built_across_chunks_equals_one_pass(spark, planted):
+    from riskfold.operators.boosting import auc_curve
+
+    fit = planted.where("k % 5 != 0")
+    valid = planted.where("k % 5 = 0")
+    folder = shared_dir(spark, "test-boosting")
+    res = fit_with_early_stopping(
+        spark, fit, valid, BoostParams(step_size=0.02), "k", folder, max_rounds=48, patience=40, first_chunk=6,
+    )
+    assert len(res.model.trees) > 6
+    one_pass = {r["round"]: r["auc"] for r in auc_curve(spark, res.model, valid, "k", folder).collect()}
+    for r, auc in res.curve:
+        assert one_pass[r] == pytest.approx(auc, abs=1e-12)
