@@ -169,9 +169,9 @@ def _frequency_fingerprint(t: CreditTables) -> str:
 
 def write_matrix_state(spark: SparkSession, t: CreditTables, root: str, matrix: DataFrame) -> str:
     """Store a long matrix with the signatures, dictionary and shared-input fingerprint it was built from."""
-    from riskfold.sources.feature_store import _new_run_id
+    from riskfold.sources.feature_store import new_run_id
 
-    run = f"{root}/matrix/{_new_run_id()}"
+    run = f"{root}/matrix/{new_run_id()}"
     matrix.write.mode("errorifexists").parquet(f"{run}/rows")
     applicant_signatures(t).write.mode("errorifexists").parquet(f"{run}/signatures")
     category_dictionary(t).write.mode("errorifexists").parquet(f"{run}/dictionary")

@@ -33,7 +33,7 @@ class BlockCommit:
     n_rows: int
 
 
-def _new_run_id() -> str:
+def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -53,7 +53,7 @@ def write_block(
     spark: SparkSession, root: str, block: str, df: DataFrame, version: str, fingerprint: str
 ) -> BlockCommit:
     """Write the block's rows to a new data folder, then commit it."""
-    run = _new_run_id()
+    run = new_run_id()
     data = f"{root}/{block}/data/{run}"
     df.write.mode("errorifexists").parquet(data)
     n_rows = spark.read.parquet(data).count()
