@@ -6,6 +6,9 @@ from riskfold.plans import credit_encodings as ce
 from riskfold.plans import credit_features as cf
 from riskfold.plans import data_checks as dc
 from riskfold.plans import feature_matrix as fm
+from riskfold.plans import feature_store_jobs as store
+from riskfold.plans import pipeline as pl
+from riskfold.streaming import jobs as streams
 from riskfold.plans.reference_sql import reference_sql, reference_sql_names
 from tests.frames import assert_same_rows, run_sql
 
@@ -46,8 +49,23 @@ QUERIES = {
     "feature_matrix": fm.feature_matrix_query,
     "standard_scale_features": fm.standard_scale_features_query,
     "min_max_scale_features": fm.min_max_scale_features_query,
+    "raw_table_ingest": store.raw_table_ingest,
+    "repayment_statistics": streams.repayment_behaviour_stream,
+    "overdue_credit_step": pl.sql_feature_step_query,
 }
 
+# Queries whose result is, by definition, that of another query's reference SQL.
+SAME_AS = {
+    "feature_blocks_store": (store.feature_blocks_store, "feature_matrix"),
+    "latest_loan_status_stream": (streams.latest_loan_status_stream, "latest_loan_status"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SAME_AS))
+def test_matches_the_sql_of_its_batch_form(spark, sf001, name):
+    query, sql_name = SAME_AS[name]
+    assert_same_rows(query(spark, sf001).toPandas(), run_sql(sf001, reference_sql(sql_name)), rel=1e-9, abs_tol=1e-6)
+
 
 def test_every_sql_file_has_a_query():
     assert set(reference_sql_names()) == set(QUERIES)
