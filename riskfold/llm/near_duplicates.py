@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
@@ -33,7 +33,8 @@ VALUES_PER_KEY = 4
 #: Members of one list that are handed around together.
 GROUP_ROWS = 256
 
-_TWO_TO = 1 << 64
+#: Large documents must meet in this many lists to be compared.
+LEAST_LISTS = 3
 
 
 def list_keys(values: np.ndarray) -> np.ndarray:
@@ -77,15 +78,28 @@ def _set_rows(shingle_words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             sets = [v.view(np.int64) for v in shingle_sets(split_words(part.column("text")), shingle_words)]
-            sketches = [v[:SKETCH_VALUES] for v in sets]
+            # The leading bits keep the order and tell a sketch's values apart.
+            sketches = [(v[:SKETCH_VALUES].view(np.uint64) >> np.uint64(33)) for v in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), list_column(sketches, pa.int64()), list_column(sets, pa.int64())],
+                [part.column("doc_id"), list_column(sketches, pa.int32()), list_column(sets, pa.int64())],
                 names=["doc_id", "sketch", "shingles"],
             )
 
     return rows
 
 
+def _lists_shared(x: str, y: str, percent: int) -> Column:
+    """In how many lists two members must meet if they are similar.
+
+    Sets no larger than a sketch are known completely, and every shingle that only one of them has changes
+    one list at most. For larger sets, similar ones agree in half of their lists on average.
+    """
+    smaller = F.least(f"{x}.n_shingles", f"{y}.n_shingles")
+    changed = F.floor(smaller * (100 - percent) / percent)
+    whole = F.greatest(f"{x}.n_shingles", f"{y}.n_shingles") <= SKETCH_VALUES
+    return F.when(whole, F.greatest(F.least(f"{x}.lists", f"{y}.lists") - changed, F.lit(1))).otherwise(LEAST_LISTS)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a similarity of at least ``percent`` hundredths."""
 
@@ -95,11 +109,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     share = percent / 100
     # The estimate may be off by six standard deviations of a sketch before a pair is dropped unseen.
     slack = 6 * math.sqrt(share * (1 - share) / SKETCH_VALUES)
-    unsigned = lambda x: x.bitwiseXOR(F.lit(-(1 << 63)))
-    union = F.slice(
-        F.array_sort(F.transform(F.array_union("sketch_a", "sketch_b"), unsigned)), 1, SKETCH_VALUES
-    )
-    common = F.transform(F.array_intersect("sketch_a", "sketch_b"), unsigned)
+    union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_VALUES)
+    common = F.array_intersect("sketch_a", "sketch_b")
     likely = (
         pairs.join(side("a", "sketch"), "a")
         .join(side("b", "sketch"), "b")
@@ -141,14 +152,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select("content", "first.*")
         .checkpoint()
     )
-    entries = texts.select(F.explode("keys").alias("key"), F.struct("n_shingles", "doc_id").alias("member"))
+    entries = texts.select(F.explode("keys").alias("key"), F.struct("doc_id", "n_shingles", F.size("keys").alias("lists")).alias("member"))
     lists = entries.groupBy("key").agg(F.count("*").alias("members"), F.min("member").alias("first")).where("members > 1")
     listed = (
         entries.join(lists, "key").select("key", "members", "first", "member").checkpoint()
     )
     sets = (
         docs.join(listed.select("member.doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(_set_rows(shingle_words), "doc_id long, sketch array<long>, shingles array<long>")
+        .mapInArrow(_set_rows(shingle_words), "doc_id long, sketch array<int>, shingles array<long>")
         .checkpoint()
     )
     close_in_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
@@ -178,8 +189,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select(F.explode("left").alias("x"), "right")
         .select("x", F.explode("right").alias("y"))
         .where(close_in_size(F.col("x.n_shingles"), F.col("y.n_shingles")))
+        .groupBy("x", "y")
+        .agg(F.count("*").alias("met"))
+        .where(F.col("met") >= _lists_shared("x", "y", percent))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .distinct()
     )
     components = connected_components(links.unionByName(_similar(across, sets, percent)))
     named = (
