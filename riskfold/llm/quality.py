@@ -175,3 +175,13 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.score(text_features(part.column("text"))))], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: AdditiveModel, least: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text has a score of at least ``least``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            yield part.filter(pa.array(model.score(text_features(part.column("text"))) >= least))
+
+    return docs.mapInArrow(rows, docs.schema)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import bpe, decontamination, license_scan, near_duplicates, quality, vector_search, warc
+from riskfold.llm import bpe, context_mixing, decontamination, license_scan, near_duplicates, quality, vector_search, warc
 from riskfold.llm import personal_data as pii
 from riskfold.session import shared_dir
 from riskfold.sources.tables import table_path
@@ -73,3 +73,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector."""
     return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is by a model of four fifths of them."""
+    return context_mixing.score_documents(_table(spark, data_dir, "documents"), remainder("doc_id", 5) != 1)
