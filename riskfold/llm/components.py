@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     repeated and reversed edges and edges with a NULL end are harmless.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    stars = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    stars = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     before = None
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -4,11 +4,12 @@ One hash function orders all shingles, and a document's sketch is its k smallest
 Inverted lists over the retained values bring together documents that may overlap; the union of two
 sketches estimates their similarity, and the full shingle sets decide.
 
-Two things keep this bounded where a passage or a text is very common:
+Three things keep this bounded where a passage or a text is very common:
 
 * A list is keyed by several retained values at once (the smallest few of one residue class). Documents
   that only share a passage rarely agree on all of them, while similar ones agree in most classes: at
   the default setting a pair at a similarity of 0.8 is missed by every class with a chance below 1e-6.
+* A document is compared within its shortest lists only, as many as similar documents can't all avoid.
 * Documents with equal shingle sets are one node from the start, and a list links its members to one of
   them first. Only members that are still in different components are then compared with each other.
 """
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
@@ -30,10 +31,10 @@ from riskfold.session import ensure_checkpoint_dir
 SKETCH_VALUES = 192
 CLASSES = 32
 VALUES_PER_KEY = 4
-#: Members of one list that are handed around together.
-GROUP_ROWS = 256
+#: Members of one list that are compared with each other at a time.
+PART_ROWS = 128
 
-#: Large documents must meet in this many lists to be compared.
+#: Similar large documents meet in at least this many lists.
 LEAST_LISTS = 3
 
 
@@ -88,16 +89,69 @@ def _set_rows(shingle_words: int):
     return rows
 
 
-def _lists_shared(x: str, y: str, percent: int) -> Column:
-    """In how many lists two members must meet if they are similar.
+def _lists_to_compare(percent: int) -> Column:
+    """In how many of its lists, the shortest first, a document has to be compared with the others.
 
-    Sets no larger than a sketch are known completely, and every shingle that only one of them has changes
-    one list at most. For larger sets, similar ones agree in half of their lists on average.
+    Similar documents have at least some number m of lists in common. If all lists are put in one order,
+    the first common list is therefore not among the last m - 1 of either document. A set that is known
+    completely, like those of its size, differs in one list at most for every shingle that only one has;
+    larger sets that are similar agree in half of their lists on average, and in LEAST_LISTS almost surely.
     """
-    smaller = F.least(f"{x}.n_shingles", f"{y}.n_shingles")
-    changed = F.floor(smaller * (100 - percent) / percent)
-    whole = F.greatest(f"{x}.n_shingles", f"{y}.n_shingles") <= SKETCH_VALUES
-    return F.when(whole, F.greatest(F.least(f"{x}.lists", f"{y}.lists") - changed, F.lit(1))).otherwise(LEAST_LISTS)
+    whole = F.col("member.n_shingles") <= SKETCH_VALUES * percent // 100
+    changed = F.floor(F.col("member.n_shingles") * (100 - percent) / percent)
+    return F.when(whole, changed + 1).otherwise(F.greatest(F.col("member.lists") - LEAST_LISTS + 1, F.lit(1)))
+
+
+def least_estimate(percent: int) -> float:
+    """The least estimated similarity worth a full comparison: six standard deviations of a sketch below the limit."""
+    share = percent / 100
+    return share - 6 * math.sqrt(share * (1 - share) / SKETCH_VALUES)
+
+
+def estimates(sketches: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Estimated similarity of every two sets, by the part of both that lies below the end of the shorter sketch."""
+    count, lengths = len(sketches), [len(s) for s in sketches]
+    _, place, times = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    several = times > 1
+    column = np.cumsum(several) - 1
+    holds = np.zeros((count, int(several.sum())), np.float32)
+    rows, place = np.repeat(np.arange(count), lengths)[several[place]], place[several[place]]
+    holds[rows, column[place]] = 1
+    both = holds @ holds.T
+    ends = np.array([np.iinfo(np.int64).max if n <= SKETCH_VALUES else int(s[-1]) for s, n in zip(sketches, sizes, strict=True)])
+    below = np.stack([np.searchsorted(s, np.minimum(ends, end), side="right") for s, end in zip(sketches, ends, strict=True)])
+    return both / (below + below.T - both)
+
+
+def _likely_pairs(percent: int):
+    """Pairs of different components in each block of sorted rows that are worth a full comparison."""
+
+    def pairs(block: pa.Table) -> pa.RecordBatch:
+        column = lambda name: block.column(name).to_numpy()
+        sketches = [s.values.to_numpy() for s in block.column("sketch")]
+        node, component, sizes = column("node"), column("component"), column("n_shingles")
+        near = np.minimum.outer(sizes, sizes) * 100 >= np.maximum.outer(sizes, sizes) * percent
+        near &= (component[:, None] != component) & (node[:, None] < node)
+        # Sets that the sketches hold completely need no allowance for an estimate's error.
+        whole = np.maximum.outer(sizes, sizes) <= SKETCH_VALUES
+        near &= estimates(sketches, sizes) >= np.where(whole, percent / 100 - 0.01, least_estimate(percent))
+        a, b = np.nonzero(near)
+        return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            key, block = held.column("key").to_numpy(), held.column("block").to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1])])).tolist()
+            for low, high in zip(starts[:-1], starts[1:], strict=True):
+                yield pairs(held.slice(low, high - low))
+            held = held.slice(starts[-1])
+        if held is not None and held.num_rows:
+            yield pairs(held)
+
+    return rows
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -106,15 +160,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def side(name: str, column: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    share = percent / 100
-    # The estimate may be off by six standard deviations of a sketch before a pair is dropped unseen.
-    slack = 6 * math.sqrt(share * (1 - share) / SKETCH_VALUES)
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_VALUES)
     common = F.array_intersect("sketch_a", "sketch_b")
     likely = (
         pairs.join(side("a", "sketch"), "a")
         .join(side("b", "sketch"), "b")
-        .where(F.size(F.array_intersect(common, union)) >= (share - slack) * F.size(union))
+        .where(F.size(F.array_intersect(common, union)) >= least_estimate(percent) * F.size(union))
         .select("a", "b")
     )
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -153,10 +204,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .checkpoint()
     )
     entries = texts.select(F.explode("keys").alias("key"), F.struct("doc_id", "n_shingles", F.size("keys").alias("lists")).alias("member"))
-    lists = entries.groupBy("key").agg(F.count("*").alias("members"), F.min("member").alias("first")).where("members > 1")
-    listed = (
-        entries.join(lists, "key").select("key", "members", "first", "member").checkpoint()
+    sizes = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    of_document = Window.partitionBy("member.doc_id")
+    # Lists of one document are the shortest, so they take their places first.
+    alone = F.col("member.lists") - F.count("*").over(of_document)
+    shortest = (
+        entries.join(sizes, "key")
+        .withColumn("place", F.row_number().over(of_document.orderBy("members", "key")) + alone)
+        .where(F.col("place") <= _lists_to_compare(percent))
+        .select("key", "member")
+        .checkpoint()
     )
+    lists = shortest.groupBy("key").agg(F.count("*").alias("members"), F.min("member").alias("first")).where("members > 1")
+    listed = shortest.join(lists, "key").select("key", "members", "first", "member").checkpoint()
     sets = (
         docs.join(listed.select("member.doc_id").distinct(), "doc_id", "left_semi")
         .mapInArrow(_set_rows(shingle_words), "doc_id long, sketch array<int>, shingles array<long>")
@@ -175,25 +235,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = listed.select("key", "members", "member", F.col("member.doc_id").alias("node")).join(found, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    groups = (
+    # Long lists are cut into parts, and every two parts meet in one block.
+    parts = F.ceil(F.col("members") / PART_ROWS)
+    blocks = (
         placed.join(open_lists, "key", "left_semi")
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_ROWS)))
-        .groupBy("key", "component", "part")
-        .agg(F.collect_list("member").alias("group"))
-        .checkpoint()
-    )
-    across = (
-        groups.select("key", F.col("component").alias("c"), F.col("group").alias("left"))
-        .join(groups.select("key", "component", F.col("group").alias("right")), "key")
-        .where("c < component")
-        .select(F.explode("left").alias("x"), "right")
-        .select("x", F.explode("right").alias("y"))
-        .where(close_in_size(F.col("x.n_shingles"), F.col("y.n_shingles")))
-        .groupBy("x", "y")
-        .agg(F.count("*").alias("met"))
-        .where(F.col("met") >= _lists_shared("x", "y", percent))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .join(sets.select(F.col("doc_id").alias("node"), "sketch"), "node")
+        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("key", (F.least("part", "other") * parts + F.greatest("part", "other")).alias("block"), "node", "component", "member.n_shingles", "sketch")
     )
+    across = blocks.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(_likely_pairs(percent), "a long, b long").distinct()
     components = connected_components(links.unionByName(_similar(across, sets, percent)))
     named = (
         texts.select("content", F.col("doc_id").alias("node"))
