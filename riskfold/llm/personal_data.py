@@ -174,7 +174,8 @@ def labelled_sentences(count: int = 900) -> list[tuple[list[str], list[str]]]:
         "ip": ["99.999.99.99", "999.99.9.99"],
         "card": ["9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999"],
         "secret": ["x" * 40, '"' + "x" * 40 + '"', "AAAA9A9A9A9AA9A9AAAA", "aa-" + "x" * 32, "x" * 32, '"' + "X" * 40 + '"'],
-        "none": ["9", "99", "999", "9999", "9.9", "9.9.9", "99%", "$9,999", "99/99/9999", "9999-99-99", "99:99", "999,999", "a9", "A99", "9th", "9.", "(9999)", "99-99", "[9]", "9.9.", "999999", "@aaaa", "(9)", "9,999.99", "9-9"],
+        "none": ["9", "99", "999", "9999", "9.9", "9.9.9", "99%", "$9,999", "99/99/9999", "9999-99-99", "99:99", "999,999", "a9", "A99", "9th", "9.", "(9999)", "99-99", "[9]", "9.9.", "999999", "@aaaa", "(9)", "9,999.99", "9-9",
+                 "aaaa999", "Aaaa99", "aaaa9", "aaaaaaa99", "Aaaa999 Aaaa99 Aaaa999", "aaa9 aaaa99 9999", "aa99aa", "AAA999", "999aa", "aaa99,", "9999 9999", "9 9 9"],
     }
     cues = {"phone": ["call", "phone"], "id": ["ssn", "id"], "email": ["mail"], "ip": ["server"], "card": ["card"], "secret": ["key", "token"], "none": ["page", "version", "about"]}
     pick = random.Random(5)
