@@ -60,10 +60,6 @@ def sentinel_to_null(c: ColumnOrName, sentinel: Any) -> Column:
     return F.when(_col(c) == F.lit(sentinel), F.lit(None)).otherwise(_col(c))
 
 
-def null_default(c: ColumnOrName, default: Any) -> Column:
-    return F.coalesce(_col(c), F.lit(default))
-
-
 def safe_ratio(a: ColumnOrName, b: ColumnOrName) -> Column:
     """a / b in doubles; NULL when either side is NULL or b is 0."""
     return F.try_divide(_dbl(a), _dbl(b))
@@ -74,10 +70,6 @@ def epsilon_ratio(a: ColumnOrName, b: ColumnOrName, eps: float = 0.00001) -> Col
     return F.try_divide(_dbl(a), _dbl(b) + F.lit(eps))
 
 
-def column_difference(a: ColumnOrName, b: ColumnOrName) -> Column:
-    return _col(a) - _col(b)
-
-
 def days_to_years(c: ColumnOrName) -> Column:
     """Negated day offset in years: -days / 365.25."""
     return -_dbl(c) / F.lit(DAYS_PER_YEAR)

@@ -39,33 +39,26 @@ def fit_ordinal_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "value", F.col("_pos").cast("int").alias("code"))
 
 
-MAX_INLINE_ENTRIES = 100_000
-
-
 def apply_dictionary(
-    df: DataFrame,
-    dictionary: DataFrame,
-    columns: Sequence[str],
-    null_safe: bool = True,
-    unseen_error: bool = False,
-    max_inline_entries: int = MAX_INLINE_ENTRIES,
+    df: DataFrame, dictionary: DataFrame, columns: Sequence[str], null_safe: bool = True, unseen_error: bool = False
 ) -> DataFrame:
     """Replace each listed column by its code; other columns are kept in place.
 
     NULL matches the dictionary's NULL entry when ``null_safe``. Values absent
     from the dictionary give NULL, or fail the job naming the column when
-    ``unseen_error`` is set.
-
-    The dictionary is fitted once. When it holds at most
-    ``max_inline_entries`` rows it is applied as map lookups inside the
-    projection (no join, one pass); a larger dictionary is applied with one
-    join per column, which adaptive execution broadcasts or shuffles by its
-    measured size.
+    ``unseen_error`` is set. There is one join per column, which adaptive
+    execution broadcasts or shuffles by the dictionary's measured size.
     """
-    rows = dictionary.select("column_name", "value", "code").limit(max_inline_entries + 1).collect()
-    if len(rows) <= max_inline_entries:
-        return _apply_inline(df, rows, columns, null_safe, unseen_error)
-    return _apply_by_join(df, dictionary, columns, null_safe, unseen_error)
+    out = df
+    for c in columns:
+        entries = dictionary.where(F.col("column_name") == F.lit(c)).select(
+            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
+        )
+        value, code = F.col(c).cast("string"), F.col(f"_code_{c}")
+        out = out.join(entries, value.eqNullSafe(F.col(f"_v_{c}")) if null_safe else value == F.col(f"_v_{c}"), "left")
+        if unseen_error:
+            out = out.where(_unseen_guard(c, code))
+    return out.select(*[F.col(f"_code_{c}").cast("int").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def _unseen_guard(c: str, code) -> "F.Column":
@@ -79,41 +72,6 @@ def _unseen_guard(c: str, code) -> "F.Column":
     ).otherwise(F.lit(True))
 
 
-def _apply_inline(df: DataFrame, rows, columns: Sequence[str], null_safe: bool, unseen_error: bool) -> DataFrame:
-    coded = {}
-    guards = []
-    for c in columns:
-        entries = [(r["value"], r["code"]) for r in rows if r["column_name"] == c]
-        null_code = next((code for v, code in entries if v is None), None)
-        pairs = [x for v, code in entries if v is not None for x in (F.lit(v), F.lit(int(code)))]
-        lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-        value = F.col(c).cast("string")
-        code = F.when(value.isNull(), F.lit(null_code if null_safe else None).cast("int")).otherwise(
-            F.element_at(lookup, value) if pairs else F.lit(None).cast("int")
-        )
-        if unseen_error:
-            guards.append(_unseen_guard(c, code))
-        coded[c] = code.cast("int")
-    for guard in guards:
-        df = df.where(guard)
-    return df.select(*[coded[c].alias(c) if c in coded else F.col(c) for c in df.columns])
-
-
-def _apply_by_join(df: DataFrame, dictionary: DataFrame, columns: Sequence[str], null_safe: bool, unseen_error: bool) -> DataFrame:
-    out = df
-    for c in columns:
-        d = dictionary.where(F.col("column_name") == F.lit(c)).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
-        )
-        cond = out[c].eqNullSafe(d[f"_v_{c}"]) if null_safe else out[c] == d[f"_v_{c}"]
-        out = out.join(d, cond, "left")
-        code = F.col(f"_code_{c}")
-        if unseen_error:
-            out = out.where(_unseen_guard(c, code))
-        out = out.withColumn(c, code.cast("int")).drop(f"_v_{c}", f"_code_{c}")
-    return out
-
-
 def label_encode(
     train: DataFrame, other: DataFrame, columns: Sequence[str], missing_text: str = "nan"
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -24,7 +24,7 @@ from riskfold.plans.credit_encodings import category_dictionary
 from riskfold.plans.credit_features import spine
 from riskfold.session import shared_dir
 from riskfold.sources.feature_store import BlockDef, materialize, read_block
-from riskfold.sources.store import files_fingerprint, table_fingerprint
+from riskfold.sources.store import files_fingerprint, row_hash, table_fingerprint
 from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
 
 KEY = fm.KEY
@@ -150,9 +150,8 @@ def applicant_signatures(t: CreditTables) -> DataFrame:
     content hash of the applicant's rows; any change to them changes the pair."""
     parts = []
     for name, df in t.as_dict().items():
-        h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
         parts.append(
-            df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(h).cast("string").alias("row_hash"))
+            df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row_hash(df.columns)).cast("string").alias("row_hash"))
             .withColumn("table_name", F.lit(name))
         )
     out = parts[0]

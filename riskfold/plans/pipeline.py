@@ -12,13 +12,11 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, MinMaxScaler, QuantileDiscretizer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.feature import Imputer, QuantileDiscretizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.plans.credit_features import KEY, spine
@@ -73,52 +71,52 @@ def sql_feature_step_query(spark: SparkSession, base_dir: str) -> DataFrame:
 TRANSFORMERS = ("passthrough", "impute_median", "standard", "min_max", "quantile_bins")
 
 
-def _stages(kind: str, cols: list[str], tag: str):
-    vec = f"_vec_{tag}"
-    if kind == "impute_median":
-        return [Imputer(strategy="median", inputCols=cols, outputCols=[f"{c}_impute_median" for c in cols])], None
-    if kind == "standard":
-        return [VectorAssembler(inputCols=cols, outputCol=vec, handleInvalid="keep"),
-                StandardScaler(inputCol=vec, outputCol=f"{vec}_out", withMean=True, withStd=True)], f"{vec}_out"
-    if kind == "min_max":
-        return [VectorAssembler(inputCols=cols, outputCol=vec, handleInvalid="keep"),
-                MinMaxScaler(inputCol=vec, outputCol=f"{vec}_out")], f"{vec}_out"
-    if kind == "quantile_bins":
-        return [QuantileDiscretizer(inputCols=cols, outputCols=[f"{c}_quantile_bins" for c in cols],
-                                    numBuckets=10, handleInvalid="keep")], None
-    raise ValueError(f"unknown transformer {kind}; use one of {TRANSFORMERS}")
+def _scaled(train: DataFrame, columns: Sequence[str], kind: str) -> list[Column]:
+    """Columns scaled by statistics of the non-NULL training values; NULL stays NULL and a constant becomes 0."""
+    low, width = (F.avg, F.stddev_samp) if kind == "standard" else (F.min, lambda c: F.max(c) - F.min(c))
+    fitted = train.agg(*[f(F.col(c).cast("double")).alias(f"{name}_{c}") for c in columns for name, f in (("low", low), ("width", width))]).first()
+    return [((F.col(c) - F.lit(fitted[f"low_{c}"])) / F.lit(fitted[f"width_{c}"] or 1.0)).alias(f"{c}_{kind}") for c in columns]
 
 
 def column_transform(
     df: DataFrame,
-    specs: Sequence[tuple[Sequence[str], str]],
+    specs: Sequence[tuple[Sequence[str], str | Estimator | Transformer | Sequence[Estimator | Transformer]]],
     key: str = KEY,
     split_col: str = "split",
     train_value: str = "train",
 ) -> DataFrame:
     """Fit each (columns, transformer) on the training rows and apply it to all rows.
 
-    Output: key, split and one column ``<column>_<transformer>`` per listed
-    column (the column itself for passthrough). Unlisted columns are dropped.
+    A transformer is a name from TRANSFORMERS, or any Spark ML estimator or
+    transformer, or a list of them applied one after another. Output: key, split,
+    one column ``<column>_<transformer>`` per column of a named transformer (the
+    column itself for passthrough), and for Spark ML stages the last one's output.
+    Unlisted columns are dropped.
     """
-    train = df.where(F.col(split_col) == F.lit(train_value))
-    stages = []
+    is_train = F.col(split_col) == F.lit(train_value)
     outputs = []
-    for i, (cols, kind) in enumerate(specs):
-        cols = list(cols)
+    for columns, kind in specs:
+        columns = list(columns)
         if kind == "passthrough":
-            outputs.append([F.col(c) for c in cols])
+            outputs += [F.col(c) for c in columns]
             continue
-        tag = hashlib.sha1(f"{i}:{kind}:{cols}".encode()).hexdigest()[:8]
-        st, vec_out = _stages(kind, cols, tag)
-        stages += st
-        if vec_out is None:
-            outputs.append([F.col(f"{c}_{kind}") for c in cols])
+        if kind in ("standard", "min_max"):
+            outputs += _scaled(df.where(is_train), columns, kind)
+            continue
+        names = [f"{c}_{kind}" for c in columns]
+        if kind == "impute_median":
+            stages = [Imputer(strategy="median", inputCols=columns, outputCols=names)]
+        elif kind == "quantile_bins":
+            stages = [QuantileDiscretizer(inputCols=columns, outputCols=names, numBuckets=10, handleInvalid="keep")]
+        elif isinstance(kind, str):
+            raise ValueError(f"unknown transformer {kind}; use one of {TRANSFORMERS}")
         else:
-            arr = vector_to_array(vec_out)
-            outputs.append([arr[j].alias(f"{c}_{kind}") for j, c in enumerate(cols)])
-    result = Pipeline(stages=stages).fit(train).transform(df) if stages else df
-    return result.select(F.col(key), F.col(split_col), *[c for group in outputs for c in group])
+            stages = [kind] if isinstance(kind, (Estimator, Transformer)) else list(kind)
+            last = stages[-1]
+            names = last.getOutputCols() if last.hasParam("outputCols") and last.isSet("outputCols") else [last.getOutputCol()]
+        df = Pipeline(stages=stages).fit(df.where(is_train)).transform(df)
+        outputs += [F.col(c) for c in names]
+    return df.select(F.col(key), F.col(split_col), *outputs)
 
 
 # An example choice of transformers over a few applicant columns.

@@ -9,14 +9,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 _MARKER = "_complete"
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """Content hash of a row, as a decimal to be summed. It says which columns are NULL, as the plain hash skips those."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns]).cast("decimal(38,0)")
+
+
 def table_fingerprint(df: DataFrame) -> tuple[int, str]:
     """(rows, order-independent content hash) of a table, from one aggregation.
 
@@ -24,9 +30,7 @@ def table_fingerprint(df: DataFrame) -> tuple[int, str]:
     as decimals, so the result does not depend on partitioning or row order
     and repeated rows count each time.
     """
-    cols = [F.col(c) for c in df.columns]
-    h = F.xxhash64(*cols).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).cast("string").alias("s")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_hash(df.columns)), F.lit(0)).cast("string").alias("s")).first()
     return int(row["n"]), str(row["s"])
 
 
@@ -56,13 +60,6 @@ def paths_fingerprint(spark: SparkSession, paths: dict[str, str], extra: dict |
     return hashlib.sha256(payload.encode()).hexdigest()[:20]
 
 
-def tables_fingerprint(tables: dict[str, DataFrame], extra: dict | None = None) -> str:
-    """Short hex digest over the named tables' fingerprints and any extra settings."""
-    parts = {name: table_fingerprint(df) for name, df in sorted(tables.items())}
-    payload = json.dumps({"tables": parts, "extra": extra or {}}, sort_keys=True, default=str)
-    return hashlib.sha256(payload.encode()).hexdigest()[:20]
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     try:
         return spark.read.json(f"{folder.rstrip('/')}/{_MARKER}").count() > 0

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 CREDIT_TABLES = (
-    "application_train", "application_test", "bureau", "previous_application",
+    "application_train", "application_test", "bureau", "bureau_balance", "previous_application",
     "pos_cash_balance", "credit_card_balance", "installments_payments",
 )
 

@@ -7,6 +7,7 @@ from riskfold.plans import credit_features as cf
 from riskfold.plans import data_checks as dc
 from riskfold.plans import feature_matrix as fm
 from riskfold.plans import feature_store_jobs as store
+from riskfold.plans import monthly_credit_history as months
 from riskfold.plans import pipeline as pl
 from riskfold.streaming import jobs as streams
 from riskfold.plans.reference_sql import reference_sql, reference_sql_names
@@ -25,6 +26,7 @@ QUERIES = {
     "prior_application_outcomes": cf.prior_application_outcomes_query,
     "prior_application_timing": cf.prior_application_timing_query,
     "bureau_exposure": cf.bureau_exposure_query,
+    "bureau_balance_rollup": months.bureau_balance_rollup_query,
     "sales_channel_size": cf.sales_channel_size_query,
     "card_usage": cf.card_usage_query,
     "recent_card_usage": cf.recent_card_usage_query,
