@@ -32,7 +32,7 @@ SKETCH_VALUES = 192
 CLASSES = 32
 VALUES_PER_KEY = 4
 #: Members of one list that are compared with each other at a time.
-PART_ROWS = 128
+PART_ROWS = 256
 
 #: Similar large documents meet in at least this many lists.
 LEAST_LISTS = 3
@@ -123,6 +123,20 @@ def estimates(sketches: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return both / (below + below.T - both)
 
 
+def first_common(lists: pa.ChunkedArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest key that both members of each pair have, so that a pair is passed on by one list only."""
+    keys = [k.values.to_numpy() for k in lists]
+    table = np.full((len(keys), max(map(len, keys))), np.iinfo(np.int64).max)
+    for row, own in zip(table, keys, strict=True):
+        row[: len(own)] = own
+    lowest = np.empty(len(a), np.int64)
+    for at in range(0, len(a), 4096):
+        own, other = table[a[at : at + 4096]], table[b[at : at + 4096]]
+        shared = (own[:, :, None] == other[:, None, :]).any(axis=2)
+        lowest[at : at + 4096] = np.where(shared, own, np.iinfo(np.int64).max).min(axis=1)
+    return lowest
+
+
 def _likely_pairs(percent: int):
     """Pairs of different components in each block of sorted rows that are worth a full comparison."""
 
@@ -135,7 +149,13 @@ def _likely_pairs(percent: int):
         # Sets that the sketches hold completely need no allowance for an estimate's error.
         whole = np.maximum.outer(sizes, sizes) <= SKETCH_VALUES
         near &= estimates(sketches, sizes) >= np.where(whole, percent / 100 - 0.01, least_estimate(percent))
+        part = column("part")
+        if part.min() != part.max():
+            # Members of one part meet in that part's own block.
+            near &= part[:, None] != part
         a, b = np.nonzero(near)
+        first = first_common(block.column("lists"), a, b) == block.column("key")[0].as_py()
+        a, b = a[first], b[first]
         return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,12 +257,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     # Long lists are cut into parts, and every two parts meet in one block.
     parts = F.ceil(F.col("members") / PART_ROWS)
+    own_lists = listed.groupBy(F.col("member.doc_id").alias("node")).agg(F.collect_list("key").alias("lists"))
     blocks = (
         placed.join(open_lists, "key", "left_semi")
         .join(sets.select(F.col("doc_id").alias("node"), "sketch"), "node")
+        .join(own_lists, "node")
         .withColumn("part", F.pmod(F.xxhash64("node"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("key", (F.least("part", "other") * parts + F.greatest("part", "other")).alias("block"), "node", "component", "member.n_shingles", "sketch")
+        .select("key", (F.least("part", "other") * parts + F.greatest("part", "other")).alias("block"), "node", "part", "component", "member.n_shingles", "sketch", "lists")
     )
     across = blocks.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(_likely_pairs(percent), "a long, b long").distinct()
     components = connected_components(links.unionByName(_similar(across, sets, percent)))
