@@ -3,19 +3,19 @@
 Dictionaries are DataFrames ``(column_name, value, code)`` fitted with one pass
 over the long (unpivoted) form of the category columns. A dictionary has one
 row per distinct value, so its size follows the number of categories, not the
-number of rows. It is applied as map lookups inside one projection when its
-size, checked at fit time, is within a fixed bound, and with one join per
-column beyond it.
+number of rows. It is applied with one join per column.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.operators.ranking import exclusive_running_sum, first_char_bucket
+from riskfold.session import shared_dir
 
 
 def to_long(df: DataFrame, key: str | Sequence[str], columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -114,37 +114,34 @@ def oof_target_encode(
 
     For a labelled row in fold f, the mean label over labelled rows of other
     folds with the same value; for other rows, over all labelled rows with the
-    value. NULL is one value. Statistics per (column, value, fold) are summed
-    once; the row's own fold is subtracted from the value's totals, so a
-    fold's labels never reach its own rows.
+    value. NULL is one value. The rates are stored as a small table with one row
+    per (column, value, fold), and one without a fold for the other rows, so that
+    each column takes a single join, planned by the stored table's size.
     """
-    labelled = df.where(F.col(split) == F.lit(train_value))
     stats = (
-        to_long(labelled, [], columns, extra=[label, fold])
-        .groupBy("column_name", "value", fold)
-        .agg(F.sum(F.col(label).cast("double")).alias("_s"), F.count(F.col(label)).alias("_n"))
+        to_long(df.where(F.col(split) == F.lit(train_value)), [], columns, extra=[label, fold])
+        .groupBy("column_name", "value", F.col(fold).alias("fold"))
+        .agg(F.sum(F.col(label).cast("double")).alias("s"), F.count(F.col(label)).alias("n"))
     )
-    totals = stats.groupBy("column_name", "value").agg(F.sum("_s").alias("_ts"), F.sum("_n").alias("_tn"))
+    own_folds = F.collect_list(F.when(F.col("fold").isNotNull(), F.struct("fold", F.coalesce("s", F.lit(0.0)).alias("s"), "n")))
+    no_fold = F.array(F.struct(F.lit(None).cast(df.schema[fold].dataType).alias("fold"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")))
+    rates = (
+        stats.groupBy("column_name", "value")
+        .agg(F.sum("s").alias("total"), F.sum("n").alias("rows"), own_folds.alias("folds"))
+        .select("column_name", "value", "total", "rows", F.explode(F.concat("folds", no_fold)).alias("left_out"))
+        .select("column_name", "value", "left_out.fold", F.try_divide(F.col("total") - F.col("left_out.s"), (F.col("rows") - F.col("left_out.n")).cast("double")).alias("rate"))
+    )
+    path = shared_dir(df.sparkSession, "target-rates", uuid.uuid4().hex)
+    rates.write.partitionBy("column_name").parquet(path)
+    stored = df.sparkSession.read.schema(rates.schema).parquet(path)
     out = df
+    own_fold = F.when(F.col(split) == F.lit(train_value), F.col(fold))
     for c in columns:
-        tot = totals.where(F.col("column_name") == c).select(
-            F.col("value").alias("_tv"), "_ts", "_tn"
-        )
-        per_fold = stats.where(F.col("column_name") == c).select(
-            F.col("value").alias("_fv"), F.col(fold).alias("_ff"), "_s", "_n"
-        )
-        value = out[c].cast("string")
-        out = out.join(tot, value.eqNullSafe(tot["_tv"]), "left")
-        out = out.join(
-            per_fold,
-            value.eqNullSafe(per_fold["_fv"]) & (out[fold] == per_fold["_ff"]) & (out[split] == F.lit(train_value)),
-            "left",
-        )
-        num = F.col("_ts") - F.coalesce(F.col("_s"), F.lit(0.0))
-        den = F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))
-        out = out.withColumn(f"{c}_te", F.try_divide(num, den.cast("double"))).drop(
-            "_tv", "_ts", "_tn", "_fv", "_ff", "_s", "_n"
+        rate = stored.where(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.col("fold").alias("_fold"), F.col("rate").alias(f"{c}_te")
         )
+        same = F.col(c).cast("string").eqNullSafe(F.col("_value")) & own_fold.eqNullSafe(F.col("_fold"))
+        out = out.join(rate, same, "left").drop("_value", "_fold")
     return out
 
 

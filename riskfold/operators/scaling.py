@@ -1,65 +1,63 @@
-"""Feature scaling on the long feature table (one row per entity and feature).
+"""Feature scaling on the wide feature table (one row per entity, one column per feature).
 
-Statistics are fitted per feature on the training rows only, as one grouped
-aggregation (a small table of one row per feature), then joined back by
-feature name and applied to every row, train and test alike. NULL values stay
-NULL and are left out of the statistics.
+Statistics are fitted on the training rows only, for all features in one aggregation
+that returns a single row, and applied in a projection: scaling neither joins nor
+moves rows. NULL values stay NULL and are left out of the statistics; a feature
+without training values becomes NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
 
-_VALUE, _FEATURE = "value", "feature"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def _fit_rows(long: DataFrame, split_col: str, train_value: str) -> DataFrame:
-    return long.where((F.col(split_col) == F.lit(train_value)) & F.col(_VALUE).isNotNull())
+def _scale(
+    wide: DataFrame,
+    features: Sequence[str],
+    split_col: str,
+    train_value: str,
+    fit: Callable[[Column], Column],
+    apply: Callable[..., Column],
+) -> DataFrame:
+    """Replace each feature by ``apply(value, *statistics)``, its statistics being the array ``fit(value)``."""
+    value = {c: F.col(c).cast("double") for c in features}
+    train = wide.where(F.col(split_col) == F.lit(train_value))
+    fitted = train.agg(*[fit(value[c]).alias(c) for c in features]).first()
+    known = {c: fitted[c] for c in features if fitted[c] and fitted[c][0] is not None}
+    return wide.withColumns({c: apply(value[c], *known[c]) if c in known else F.lit(None).cast("double") for c in features})
 
 
-def _apply(long: DataFrame, stats: DataFrame, expr) -> DataFrame:
-    cols = [c for c in long.columns if c != _VALUE]
-    return long.join(stats, on=_FEATURE, how="left").select(*cols, expr.alias(_VALUE))
+def standard_scale(wide: DataFrame, features: Sequence[str], split_col: str = "split", train_value: str = "train") -> DataFrame:
+    """(x - mean) / sample sd; x - mean when sd is 0 or undefined."""
 
+    def scaled(x: Column, mean: float, sd: float | None) -> Column:
+        return (x - mean) / sd if sd else x - mean
 
-def standard_scale(long: DataFrame, split_col: str = "split", train_value: str = "train") -> DataFrame:
-    """(x - mean) / sample sd; x - mean when sd is 0 or undefined; NULL without train values."""
-    stats = _fit_rows(long, split_col, train_value).groupBy(_FEATURE).agg(
-        F.avg(_VALUE).alias("_mean"), F.stddev_samp(_VALUE).alias("_sd")
-    )
-    x = F.col(_VALUE)
-    centred = x - F.col("_mean")
-    scaled = F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), centred).otherwise(centred / F.col("_sd"))
-    return _apply(long, stats, scaled)
+    return _scale(wide, features, split_col, train_value, lambda x: F.array(F.avg(x), F.stddev_samp(x)), scaled)
 
 
-def min_max_scale(long: DataFrame, split_col: str = "split", train_value: str = "train") -> DataFrame:
+def min_max_scale(wide: DataFrame, features: Sequence[str], split_col: str = "split", train_value: str = "train") -> DataFrame:
     """(x - min) / (max - min) with train min and max; 0 when they are equal."""
-    stats = _fit_rows(long, split_col, train_value).groupBy(_FEATURE).agg(
-        F.min(_VALUE).alias("_min"), F.max(_VALUE).alias("_max")
-    )
-    x = F.col(_VALUE)
-    span = F.col("_max") - F.col("_min")
-    scaled = F.when(x.isNull() | F.col("_min").isNull(), F.lit(None).cast("double")).when(
-        span == 0, F.lit(0.0)
-    ).otherwise((x - F.col("_min")) / span)
-    return _apply(long, stats, scaled)
+
+    def scaled(x: Column, low: float, high: float) -> Column:
+        return (x - low) / (high - low) if high != low else F.when(x.isNotNull(), 0.0)
+
+    return _scale(wide, features, split_col, train_value, lambda x: F.array(F.min(x), F.max(x)), scaled)
 
 
 def robust_scale(
-    long: DataFrame, split_col: str = "split", train_value: str = "train", accuracy: int = 10000
+    wide: DataFrame, features: Sequence[str], split_col: str = "split", train_value: str = "train", accuracy: int = 10000
 ) -> DataFrame:
     """(x - median) / (q75 - q25) with approximate train quantiles; x - median when the range is 0.
 
     ``percentile_approx`` keeps a bounded sketch per feature and merges
     sketches across tasks; its rank error is at most n / accuracy.
     """
-    stats = _fit_rows(long, split_col, train_value).groupBy(_FEATURE).agg(
-        F.percentile_approx(_VALUE, [0.25, 0.5, 0.75], accuracy).alias("_q")
-    ).select(_FEATURE, F.col("_q")[0].alias("_q25"), F.col("_q")[1].alias("_median"), F.col("_q")[2].alias("_q75"))
-    x = F.col(_VALUE)
-    centred = x - F.col("_median")
-    iqr = F.col("_q75") - F.col("_q25")
-    scaled = F.when(iqr == 0, centred).otherwise(centred / iqr)
-    return _apply(long, stats, scaled)
+
+    def scaled(x: Column, q25: float, median: float, q75: float) -> Column:
+        return (x - median) / (q75 - q25) if q75 != q25 else x - median
+
+    return _scale(wide, features, split_col, train_value, lambda x: F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy), scaled)

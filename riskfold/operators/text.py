@@ -10,7 +10,8 @@ document.
 The whole job is DataFrame aggregation: one pass counts (document, term)
 pairs, a grouped pass counts document frequencies, and the vocabulary cap is a
 top-k whose per-partition candidates are bounded by ``max_terms``. Every
-document is tokenised whole.
+document is tokenised whole, and once: the vocabulary and the weights share the
+counted pairs' shuffle.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def tfidf_long(
     tokens = docs.select(
         F.col(id_col),
         F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0)).alias("term"),
-    ).where(~F.col("term").isin(*stop))
+    ).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop))
     tf = tokens.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     term_stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("corpus_count"))
     vocab = (
@@ -52,10 +53,8 @@ def tfidf_long(
     weighted = tf.join(vocab.select("term", "term_index", "df"), on="term", how="inner").withColumn(
         "_w", F.col("tf") * (F.log(F.lit(1.0 + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
     )
-    norms = weighted.groupBy(id_col).agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-    return weighted.join(norms, on=id_col, how="inner").select(
-        id_col, "term", "term_index", (F.col("_w") / F.col("_norm")).alias("tfidf")
-    )
+    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(id_col)))
+    return weighted.select(id_col, "term", "term_index", (F.col("_w") / norm).alias("tfidf"))
 
 
 def idf_weight(n_docs: int, df: int) -> float:

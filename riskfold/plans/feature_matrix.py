@@ -178,20 +178,15 @@ def assemble_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return assemble_features(feature_matrix_wide(load_credit_tables(spark, base_dir)))
 
 
-def materialized_long(spark: SparkSession, t: CreditTables) -> DataFrame:
-    """The long matrix written once to the shared checkpoint folder.
+def _scaled(spark: SparkSession, base_dir: str, scaler: Callable[..., DataFrame]) -> DataFrame:
+    """The scaled matrix in long form.
 
     Scalers read the matrix twice (statistics, then rows); checkpointing it
     first keeps the 153-feature plan from running twice and cuts its lineage.
     """
     ensure_checkpoint_dir(spark)
-    wide = feature_matrix_wide(t).checkpoint(eager=True)
-    return to_long(wide, FEATURES).select(KEY, "split", "feature", "value")
-
-
-def _scaled(spark: SparkSession, base_dir: str, scaler) -> DataFrame:
-    long = materialized_long(spark, load_credit_tables(spark, base_dir))
-    return scaler(long).select(KEY, "split", "feature", "value")
+    wide = feature_matrix_wide(load_credit_tables(spark, base_dir)).checkpoint()
+    return to_long(scaler(wide, FEATURES), FEATURES).select(KEY, "split", "feature", "value")
 
 
 def standard_scale_features_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ import re
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskfold.operators.rollups import attach_aggregate, multi_stat_rollup
+from riskfold.operators.scaling import robust_scale
 from riskfold.plans import credit_encodings as ce
 from riskfold.plans import credit_features as cf
 from riskfold.plans import feature_matrix as fm
@@ -39,6 +41,27 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert payments and all("NUM_INSTALMENT_NUMBER" not in s and "SK_ID_PREV" not in s for s in payments)
 
 
+@pytest.mark.parametrize("query", [fm.standard_scale_features_query, fm.min_max_scale_features_query, fm.robust_scale_features_query])
+def test_scaling_moves_no_rows(spark, sf001, query):
+    assert "Exchange" not in query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_target_encoding_joins_once_per_column(spark, sf001):
+    plan = ce.oof_target_encode_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") <= len(cf.CATEGORY_COLUMNS) + 2  # two joins attach the folds
+
+
+def test_robust_scaling_is_close_to_exact_quantiles(spark):
+    rows = spark.range(10_001).select(
+        F.lit("train").alias("split"), (F.col("id") * 7919 % 10_001).alias("a"), F.lit(3).alias("same"), F.lit(None).cast("int").alias("none")
+    )
+    other = spark.createDataFrame([("test", 20_000, 5, 1), ("test", None, None, None)], "split string, a long, same int, none int")
+    found = robust_scale(rows.withColumn("x", F.col("a")).unionByName(other.withColumn("x", F.col("a"))), ["a", "same", "none"])
+    assert found.where("abs(a - (x - 5000) / 5000) > 0.002").count() == 0
+    assert [tuple(r) for r in found.where("split = 'test'").select("same", "none").collect()] == [(2.0, None), (None, None)]
+    assert found.where("x is null and a is null").count() == 1
+
+
 rows_strategy = st.lists(
     st.tuples(st.integers(1, 6), st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False))), max_size=40
 )
