@@ -23,7 +23,7 @@ from riskfold.plans import feature_matrix as fm
 from riskfold.plans.credit_encodings import category_dictionary
 from riskfold.plans.credit_features import spine
 from riskfold.session import shared_dir
-from riskfold.sources.feature_store import BlockDef, materialize, read_block
+from riskfold.sources.feature_store import BlockDef, latest_commit, materialize, read_block
 from riskfold.sources.store import files_fingerprint, row_hash, table_fingerprint
 from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
 
@@ -137,9 +137,16 @@ def refresh_feature_blocks(
 
 
 def feature_block_refresh(spark: SparkSession, base_dir: str, names: Sequence[str] = DEFAULT_REFRESH) -> DataFrame:
-    """Recompute the named blocks (and any whose inputs changed); report every stored block."""
+    """Recompute the named blocks (and any whose inputs changed); report every stored block.
+
+    An empty store is built first, so that the report does not depend on earlier runs.
+    """
     t = load_credit_tables(spark, base_dir)
-    return refresh_feature_blocks(spark, t, store_root(spark, base_dir), names, base_dir=base_dir)
+    root = store_root(spark, base_dir)
+    # Blocks are stored in order: without the first there is none.
+    if latest_commit(spark, root, fm.BLOCK_NAMES[0]) is None:
+        store_feature_blocks(spark, t, root, base_dir=base_dir)
+    return refresh_feature_blocks(spark, t, root, names, base_dir=base_dir)
 
 
 # ---------------------------------------------------------------- incremental merge

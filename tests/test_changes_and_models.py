@@ -9,7 +9,10 @@ from pyspark.ml.feature import IDF, PCA, HashingTF, Tokenizer
 from pyspark.sql import functions as F
 
 from riskfold.operators.encoders import apply_dictionary, fit_ordinal_dictionary
+from riskfold.plans import feature_matrix
+from riskfold.plans import feature_store_jobs as store
 from riskfold.plans import scoring_jobs as jobs
+from riskfold.plans.credit_features import approx_distinct_credit_types
 from riskfold.plans.feature_store_jobs import applicant_signatures
 from riskfold.plans.pipeline import column_transform, feature_pipeline
 from riskfold.streaming.keyed_sink import compact, current_rows, not_in_earlier_batches, write_batch
@@ -37,6 +40,22 @@ def test_a_dictionary_of_many_values_codes_like_a_small_one(spark):
     assert coded.where("c != id + 1").count() == 0 and coded.count() == 120_001
 
 
+def test_refresh_reports_the_named_blocks_on_an_empty_and_a_full_store(spark, sf001, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="refresh-test-")
+    monkeypatch.setattr(store, "store_root", lambda *_: folder)
+    monkeypatch.setattr(feature_matrix, "BLOCK_NAMES", ("affordability_ratios", "goods_price"))
+    for _ in range(2):
+        report = store.feature_block_refresh(spark, sf001, ["goods_price"]).collect()
+        assert [r["block_name"] for r in report if r["recomputed"]] == ["goods_price"] and len(report) == 2
+
+
+def test_approximate_distinct_types_are_close(spark):
+    types = [{"SK_ID_CURR": 1, "CREDIT_TYPE": f"type {i % 2000}"} for i in range(3000)] + [{"SK_ID_CURR": 2, "CREDIT_TYPE": None}]
+    t = tables(spark, application_train=[{"SK_ID_CURR": 1}, {"SK_ID_CURR": 2}, {"SK_ID_CURR": 3}], bureau=types)
+    found = {r[0]: r[1] for r in approx_distinct_credit_types(t).collect()}
+    assert abs(found[1] - 2000) <= 4 * 0.02 * 2000 and found[2] == found[3] == 0
+
+
 def test_column_transform_keeps_nulls_and_takes_any_stage(spark):
     rows = spark.createDataFrame(
         [(1, "train", 1.0, "red fox"), (2, "train", 3.0, "red hen"), (3, "train", None, "old fox den"), (4, "test", 5.0, "red den"), (5, "test", None, "")],
