@@ -9,8 +9,8 @@ early stopping on AUC with patience, so:
   With a fixed seed the first trees of a longer fit equal those of a shorter
   one, so the result is that of one long run stopped early;
 - the per-round curve comes from each row's leaf index in every tree
-  (``leafCol``) joined to a small table of leaf values, accumulated over
-  rounds with the tree weights, then ranked per round by ``exact_auc``;
+  (``leafCol``), whose weighted leaf values are added up over the rounds
+  within the row, then ranked per round by ``exact_auc``;
 - the leaf-value and split tables are read from the model's saved node
   data, where nodes are numbered in pre-order and leaves are indexed in the
   same order (a layout pinned by a test that rebuilds the model's own margins).
@@ -25,6 +25,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -127,18 +129,28 @@ def leaf_values(nodes: DataFrame, tree_weights: Sequence[float]) -> DataFrame:
     )
 
 
-def round_margins(model: GBTClassificationModel, df: DataFrame, leaves: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
-    """(key, keep..., round, margin): the ensemble's margin after each round r = 1..trees."""
-    with_leaves = model.copy().setLeafCol("_leaves").transform(df).select(
-        key, *keep, F.posexplode(vector_to_array("_leaves")).alias("tree", "_leaf")
-    )
-    joined = with_leaves.join(
-        leaves, (with_leaves["tree"] == leaves["tree"]) & (with_leaves["_leaf"] == leaves["leaf"]), "inner"
-    ).select(key, *keep, with_leaves["tree"].alias("tree"), "weighted_value")
-    running = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        key, *keep, (F.col("tree") + 1).alias("round"), F.sum("weighted_value").over(running).alias("margin")
-    )
+def round_margins(
+    model: GBTClassificationModel, df: DataFrame, leaves: DataFrame, key: str, keep: Sequence[str] = (), from_round: int = 1
+) -> DataFrame:
+    """(key, keep..., round, margin): the ensemble's margin after each round r = from_round..trees.
+
+    The leaf values, at most 2^depth for each tree, travel with the function that adds them up within each row.
+    """
+    found = leaves.toPandas()
+    values = np.zeros((len(model.treeWeights), int(found["leaf"].max()) + 1))
+    values[found["tree"], found["leaf"]] = found["weighted_value"]
+
+    @F.pandas_udf("array<double>")
+    def running(reached: pd.Series) -> pd.Series:
+        if reached.empty:
+            return reached
+        rows = np.stack(reached.to_numpy()).astype(int)
+        return pd.Series(list(values[np.arange(len(values)), rows].cumsum(axis=1)[:, from_round - 1 :]))
+
+    reached = model.copy().setLeafCol("_leaves").transform(df)
+    return reached.select(
+        key, *keep, F.posexplode(running(vector_to_array("_leaves"))).alias("_place", "margin")
+    ).select(key, *keep, (F.col("_place") + from_round).alias("round"), "margin")
 
 
 def auc_curve(
@@ -151,7 +163,7 @@ def auc_curve(
 ) -> DataFrame:
     """(round, auc) on ``valid`` (which has a ``label`` column) for rounds ``from_round``.. of the model."""
     leaves = leaf_values(tree_nodes(spark, model, folder), model.treeWeights)
-    margins = round_margins(model, valid, leaves, key, keep=["label"]).where(F.col("round") >= from_round)
+    margins = round_margins(model, valid, leaves, key, keep=["label"], from_round=from_round)
     return exact_auc(margins, ["round"], "margin", "label").select("round", "auc")
 
 

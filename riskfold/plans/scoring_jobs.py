@@ -204,7 +204,7 @@ def _run_job(spark: SparkSession, t: CreditTables, spec: JobSpec, folder: str) -
         res = fit_with_early_stopping(spark, fit, valid, spec.params, KEY, scratch, spec.max_rounds, spec.patience)
         leaves = leaf_values(tree_nodes(spark, res.model, scratch), res.model.treeWeights)
         oof = (
-            round_margins(res.model, valid, leaves, KEY, keep=["fold"])
+            round_margins(res.model, valid, leaves, KEY, keep=["fold"], from_round=res.best_round)
             .where(F.col("round") == res.best_round)
             .select(KEY, (F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * F.col("margin")))).alias("oof_score"))
         )

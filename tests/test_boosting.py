@@ -52,6 +52,15 @@ def test_margins_rebuilt_from_leaves_equal_model_margin(spark, planted):
     assert worst < 1e-9
 
 
+def test_margins_need_no_shuffle_and_can_start_late(spark, planted):
+    model = fit_rounds(planted, BoostParams(step_size=0.1), 5)
+    leaves = leaf_values(tree_nodes(spark, model, shared_dir(spark, "test-boosting")), model.treeWeights)
+    every, late = round_margins(model, planted, leaves, "k"), round_margins(model, planted, leaves, "k", from_round=4)
+    assert "Exchange" not in late._jdf.queryExecution().executedPlan().toString()
+    assert every.where("round >= 4").exceptAll(late).isEmpty() and late.count() == 2 * planted.count()
+    assert round_margins(model, planted.where("k < 0"), leaves, "k").isEmpty()
+
+
 def test_split_counts_cover_every_split(spark, planted):
     model = fit_rounds(planted, BoostParams(step_size=0.1), 8)
     nodes = tree_nodes(spark, model, shared_dir(spark, "test-boosting"))
