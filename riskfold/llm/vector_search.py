@@ -3,7 +3,8 @@
 On unit vectors a larger cosine is a smaller distance, so random projections cut into equal steps
 (p-stable hashing) send near vectors to the same or a neighbouring bucket. For each table a query visits its
 own bucket and then those its projections nearly fell into, in order of estimated success. What the
-tables bring together is ranked by the exact cosine.
+tables bring together is ranked by the exact cosine. Queries whose buckets hold too few rows, as in small
+tables, are compared with all rows.
 
 Queries go to the rows in blocks: each task keeps the nearest rows of every query and passes on only
 those, so a vector with very many copies costs one task no more than others.
@@ -20,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.session import ensure_checkpoint_dir
+
 TABLES = 24
 PROJECTIONS = 5
 STEP = 1.0
@@ -59,10 +62,14 @@ def _codes(steps: np.ndarray) -> np.ndarray:
 
 
 class QueryBlock:
-    """Queries of one dimension with the buckets they visit, sorted by bucket for each table."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+    """Queries of one dimension with the buckets they visit, sorted by bucket for each table, or ``everywhere``."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, everywhere: bool = False):
+        self.ids, self.vectors, self.everywhere = ids, vectors, everywhere
+        #: How many rows to compare at once.
+        self.rows = max(1, 8 * _PAIRS // len(ids)) if everywhere else _ROWS
+        if everywhere:
+            return
         self.directions, self.shifts = _projections(vectors.shape[1])
         moves = np.array(list(product((-1, 0, 1), repeat=PROJECTIONS)))
         self.tables = []
@@ -79,8 +86,8 @@ class QueryBlock:
 
     def nearest(self, ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, row id, cosine) of the ``count`` nearest of these rows that each query's buckets hold."""
-        met = np.zeros((len(self.ids), len(ids)), bool)
-        for (codes, queries), directions, shift in zip(self.tables, self.directions, self.shifts, strict=True):
+        met = np.full((len(self.ids), len(ids)), self.everywhere)
+        for (codes, queries), directions, shift in () if self.everywhere else zip(self.tables, self.directions, self.shifts, strict=True):
             own = _codes(np.floor(vectors @ directions / STEP + shift))
             low, high = np.searchsorted(codes, own), np.searchsorted(codes, own, side="right")
             times = high - low
@@ -109,13 +116,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5, block:
     Returns query_id, rank (from 1), vec_id and score, the cosine in double precision; ties go to the smaller
     vec_id. Rows with a NULL id, and vectors that are NULL, empty, zero or hold NULL or non-finite
     components, take no part; vectors are only compared with others of their dimension. Queries are
-    rows of distinct ids. The rows are scanned once for every ``block`` queries.
+    rows of distinct ids. A query has fewer than ``count`` neighbours only if there are no more. The rows are
+    scanned once for every ``block`` queries, and again for those that the hashing left with too few.
     """
     spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
     vectors = vectors.select("vec_id", "embedding")
     queries = vectors.where(is_query).where("vec_id is not null and embedding is not null")
-    blocks = 1 + queries.count() // block
-    found = spark.createDataFrame([], "query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def search(held):
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,19 +133,28 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5, block:
                     if size not in held.value:
                         continue
                     queries = held.value[size]
-                    for at in range(0, len(ids), _ROWS):
-                        new = queries.nearest(ids[at : at + _ROWS], own[at : at + _ROWS], count)
+                    for at in range(0, len(ids), queries.rows):
+                        new = queries.nearest(ids[at : at + queries.rows], own[at : at + queries.rows], count)
                         best[size] = best_of(*map(np.concatenate, zip(best[size], new, strict=True)), count) if size in best else new
             for size, (query, ids, cosine) in best.items():
                 yield pa.RecordBatch.from_arrays([pa.array(held.value[size].ids[query]), pa.array(ids), pa.array(cosine)], names=["query_id", "vec_id", "score"])
 
         return rows
 
-    for number in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).dropDuplicates(["vec_id"]).toArrow().combine_chunks()
-        if rows.num_rows:
-            column = lambda name: rows.column(name).chunk(0)
-            held = spark.sparkContext.broadcast({size: QueryBlock(*own) for size, own in unit_vectors(column("vec_id"), column("embedding")).items()})
-            found = found.unionByName(vectors.mapInArrow(search(held), found.schema))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    def neighbours(queries: DataFrame, everywhere: bool) -> DataFrame:
+        blocks = 1 + queries.count() // block
+        found = spark.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+        for number in range(blocks):
+            rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).dropDuplicates(["vec_id"]).toArrow().combine_chunks()
+            usable = unit_vectors(rows.column("vec_id").chunk(0), rows.column("embedding").chunk(0)) if rows.num_rows else {}
+            usable = {size: QueryBlock(*own, everywhere) for size, own in usable.items() if len(own[0])}
+            if usable:
+                near = vectors.mapInArrow(search(spark.sparkContext.broadcast(usable)), "query_id long, vec_id long, score double")
+                found = found.unionByName(near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).checkpoint())
+        return found
+
+    hashed = neighbours(queries, everywhere=False)
+    full = hashed.where(F.col("rank") == count).select("query_id")
+    short = queries.join(full, queries["vec_id"] == full["query_id"], "left_anti")
+    found = hashed.join(full, "query_id", "left_semi").unionByName(neighbours(short, everywhere=True))
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -215,6 +215,21 @@ def test_masks_find_every_placement_of_replaced_words():
 def test_benchmark_passages(spark):
     item = [f"item{i}" for i in range(30)]
     swapped = [("other" if i % 6 == 2 else w) for i, w in enumerate(item)]
+def test_few_vectors_are_all_found(spark):
+    random = np.random.default_rng(8)
+    vectors = random.standard_normal((300, 16)).tolist() + random.standard_normal((4, 24)).tolist() + random.standard_normal((6, 40)).tolist() + [[1.0], [0.0]]
+    data = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest_vectors(data, F.col("vec_id") >= 290, block=6).orderBy("rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    for low, high in ((300, 304), (304, 310)):
+        unit = np.array(vectors[low:high]) / np.linalg.norm(vectors[low:high], axis=1)[:, None]
+        for q in range(low, high):
+            order = np.argsort(-(unit @ unit[q - low]), kind="stable") + low
+            assert found[q] == [v for v in order.tolist() if v != q][:5]
+    assert all(len(found[q]) == 5 for q in range(290, 300)) and set(found) == set(range(290, 310))
+
+
     sparse = [("other" if i % 3 == 2 else w) for i, w in enumerate(item)]
     texts = [*odd_texts(), prose(1, 50) + " " + " ".join(item) + ". " + prose(2, 9), " ".join(swapped).upper(), " ".join(sparse), " ".join(item[5:20]), " ".join(item[:9])]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")
