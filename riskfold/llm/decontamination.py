@@ -3,7 +3,7 @@
 Spaced seeds are fixed masks over consecutive words: a mask's hash covers some positions and ignores the
 others, so a replaced word at an ignored position does not matter. The seed hashes of the benchmark are
 joined with those of the documents, and around each hit the benchmark item is laid over the document
-and compared word by word.
+and compared word by word. Items too short for the masks are found where all their words stand in a row.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from riskfold.llm.text_arrays import ALPHANUMERIC, Words, chunks, mix, split_wor
 MASKS = ("1111", "10111", "11011", "11101")
 #: A passage is compared in windows of this many words, or as a whole if it has fewer.
 WINDOW_WORDS = 13
+#: Items of fewer words must agree in every word.
 LEAST_WORDS = 5
 #: Benchmark text that one scan of the documents is compared with.
 BLOCK_BYTES = 32 << 20
@@ -54,25 +55,35 @@ class SeedIndex:
     def __init__(self, item_ids: list, words: Words):
         self.item_ids, self.hashes, self.bounds = item_ids, words.hashes, words.bounds
         self.masks = []
-        for mask in MASKS:
+        for mask, whole in [*((m, False) for m in MASKS), *(("1" * n, True) for n in range(1, LEAST_WORDS))]:
             seeds = _seeds(self.hashes, mask)
             item, fits = _within(self.bounds, np.arange(len(seeds)), len(mask))
-            fits &= np.diff(self.bounds)[item] >= LEAST_WORDS
+            length = np.diff(self.bounds)[item]
+            fits &= length == len(mask) if whole else length >= LEAST_WORDS
+            if not fits.any():
+                continue
             places = np.flatnonzero(fits)
             places = places[np.argsort(seeds[places], kind="stable")]
             present = np.zeros(1 << _FILTER_BITS, bool)
             present[seeds[places] >> np.uint64(64 - _FILTER_BITS)] = True
-            self.masks.append((mask, seeds[places], places, present))
+            self.masks.append((mask, whole, seeds[places], places, present))
 
     def alignments(self, words: Words) -> np.ndarray:
-        """Distinct rows of (text, item, position at which the item would begin) for all seed hits."""
+        """Distinct rows of (text, item, position at which the item would begin) for all seed hits.
+
+        Of the places where a text holds a short item, which are all alike, only the first is returned.
+        """
         found = [np.empty((0, 3), np.int64)]
-        for mask, keys, places, present in self.masks:
+        for mask, whole, keys, places, present in self.masks:
             seeds = _seeds(words.hashes, mask)
             at = np.flatnonzero(present[seeds >> np.uint64(64 - _FILTER_BITS)])
             text, fits = _within(words.bounds, at, len(mask))
             at, text = at[fits], text[fits]
             low, high = np.searchsorted(keys, seeds[at]), np.searchsorted(keys, seeds[at], side="right")
+            if whole:
+                hits = np.flatnonzero(high > low)
+                once = hits[np.unique(text[hits] * len(keys) + low[hits], return_index=True)[1]]
+                at, text, low, high = at[once], text[once], low[once], high[once]
             times = high - low
             hit = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
             place = places[hit]
@@ -103,7 +114,7 @@ def _search(index, percent: int):
         seeds = index.value
         ids = np.array(seeds.item_ids, dtype=object)
         for part in chunks(batches):
-            words = split_words(part.column("text"), ALPHANUMERIC)
+            words = split_words(part.column("text"), ALPHANUMERIC, cut_unspaced=True)
             found = seeds.alignments(words)
             best: dict[tuple[int, int], tuple[int, int]] = {}
             # Alignments are compared in groups, so that long items do not fill the memory.
@@ -136,8 +147,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored. A passage is
     WINDOW_WORDS consecutive words of an item (all of them, if it has fewer) of which at least ``percent``
     hundredths stand in the document at the same distances. Words are runs of digits, letters and
-    non-ASCII characters, with A-Z lower-cased. Items of fewer than LEAST_WORDS words are too common to
-    search for. NULL and empty texts match nothing; repeated rows give repeated pairs.
+    non-ASCII characters, with A-Z lower-cased; in scripts without spaces, such as Chinese or Thai, every
+    character is a word. Items of fewer than LEAST_WORDS words match where all their words stand in a row,
+    however common they are. NULL and empty texts match nothing; repeated rows give repeated pairs.
 
     Returns doc_id, item_id, and for the best place matching_words, item_words and first_word (where the
     item begins, in words from 0). The benchmark is sent to the tasks in blocks of about ``block_bytes`` bytes,
@@ -153,6 +165,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         if rows.num_rows:
             texts = rows.column("text").combine_chunks()
-            index = SeedIndex(rows.column("item_id").to_pylist(), split_words(texts if isinstance(texts, pa.Array) else texts.chunk(0), ALPHANUMERIC))
+            index = SeedIndex(rows.column("item_id").to_pylist(), split_words(texts if isinstance(texts, pa.Array) else texts.chunk(0), ALPHANUMERIC, cut_unspaced=True))
             result = result.unionByName(docs.mapInArrow(_search(spark.sparkContext.broadcast(index), percent), result.schema))
     return result

@@ -111,8 +111,24 @@ class Words:
         )
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
-    """The words of each text, with A-Z lower-cased."""
+#: First three UTF-8 bytes of the characters of scripts that put no spaces between words: Thai and Lao, Burmese,
+#: Khmer, Chinese and Japanese with their punctuation, full-width forms, and rare ideographs.
+_UNSPACED = ((0xE0B880, 0xE0BBBF), (0xE18080, 0xE1829F), (0xE19E80, 0xE19FBF), (0xE2BA80, 0xE9BFBF), (0xEFA480, 0xEFABBF), (0xEFBC80, 0xEFBE9F), (0xF0A080, 0xF0BFBF))
+
+
+def _unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of a script without spaces begins and ends."""
+    starts = np.flatnonzero(data >= 0xE0)
+    code = data[starts].astype(np.int64) << 16 | data[starts + 1].astype(np.int64) << 8 | data[starts + 2]
+    starts = starts[np.any([(code >= low) & (code <= high) for low, high in _UNSPACED], axis=0)]
+    return starts, starts + 3 + (data[starts] >= 0xF0)
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, cut_unspaced: bool = False) -> Words:
+    """The words of each text, with A-Z lower-cased.
+
+    With ``cut_unspaced``, each character of a script without spaces between words is a word of its own.
+    """
     data, edges = text_bytes(texts)
     if not len(data):
         return Words(data, np.zeros(1, np.int64), np.zeros(len(edges), np.int64))
@@ -122,6 +138,10 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     first[1:] &= ~inside[:-1]
     begins = edges[:-1][edges[:-1] < len(data)]
     first[begins] = inside[begins]
+    if cut_unspaced:
+        starts, ends = _unspaced_characters(data)
+        ends = ends[ends < len(data)]
+        first[starts], first[ends] = True, inside[ends]
     starts = np.flatnonzero(first)
     # A word's bytes are contiguous, so its place among the word bytes is how many stand before it.
     offsets = np.concatenate([np.cumsum(inside)[starts] - 1, [np.count_nonzero(inside)]]).astype(np.int64)

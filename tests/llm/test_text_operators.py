@@ -237,3 +237,11 @@ def test_few_vectors_are_all_found(spark):
     for block in (20, 1 << 20):
         found = {r["doc_id"]: (r["item_id"], r["matching_words"], r["first_word"]) for r in decontamination.benchmark_overlaps(table(spark, texts), benchmark, block_bytes=block).collect()}
         assert found == {first: (1, 30, 50), first + 1: (1, 25, 0), first + 3: (1, 15, 0)}
+
+
+def test_short_and_unspaced_benchmark_items(spark):
+    items = ["Blue whale", "四月的雨下在旧城的屋顶上", "ฝนตกบนหลังคา", "yes", "one two three four", "blue whale", "雨"]
+    texts = ["A blue, whale! blue whale", "blue old whale", "他说四月的雨下在旧城的屋顶上。", "วันนี้ฝนตกบนหลังคาบ้าน", "Yes yes", "one two three, four", "one two three 4", None, "eyes"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["matching_words"], r["first_word"]) for r in decontamination.benchmark_overlaps(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 0, 2, 1), (0, 5, 2, 1), (2, 1, 12, 2), (2, 6, 1, 5), (3, 2, 12, 6), (4, 3, 1, 0), (5, 4, 4, 0)}
