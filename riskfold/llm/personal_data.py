@@ -64,9 +64,12 @@ _WIDTH = 4096
 _AROUND = '"\'`.,;:!?*$#%&<>[]{}'
 
 
-@lru_cache(maxsize=100_000)
 def word_features(word: str) -> tuple[int, int, int]:
     """Hashed features of a word: its shape, its length and whether it is a cue."""
+    return _kept_features(word) if len(word) <= _KEPT else _features(word)
+
+
+def _features(word: str) -> tuple[int, int, int]:
     core = word.strip(_AROUND)
     if len(core) >= 20 and re.fullmatch(r"[A-Za-z0-9_+/=-]+", core) and re.search("[0-9]", core) and re.search("[A-Za-z]", core):
         shape = "long code"
@@ -76,6 +79,11 @@ def word_features(word: str) -> tuple[int, int, int]:
     return slot(f"shape {shape}"), slot(f"length {min(len(core) // 3, 12)}"), slot(f"cue {core.lower() if core.lower() in CUES else ''}")
 
 
+#: Features of words up to this length are kept for the next time; longer words would fill the memory.
+_KEPT = 200
+_kept_features = lru_cache(maxsize=100_000)(_features)
+
+
 def _emissions(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Scores (sequence, word, label) from the features of each word and its two neighbours."""
     padded = np.pad(features, ((0, 0), (1, 1), (0, 0)), constant_values=_WIDTH)
@@ -197,9 +205,8 @@ def labelled_sentences(count: int = 900) -> list[tuple[list[str], list[str]]]:
 
 _TRIGGER = re.compile("[0-9@]")
 _WORD = re.compile(r"\S+")
-#: Words on each side of a word with a digit or an @ that the model sees with it, and the longest word it reads.
+#: Characters before a word with a digit or an @ in which the model looks for the words before it.
 _SIDE = 60
-_LONGEST = 200
 
 
 def windows(text: str) -> Iterator[list[tuple[str, int]]]:
@@ -207,7 +214,7 @@ def windows(text: str) -> Iterator[list[tuple[str, int]]]:
     at, run, last = 0, [], -1
     while match := _TRIGGER.search(text, at):
         low = max(last, match.start() - _SIDE, 0)
-        while low > max(last, 0) and not text[low - 1].isspace() and match.start() - low < _LONGEST:
+        while low > max(last, 0) and not text[low - 1].isspace():
             low -= 1
         before = [(m[0], m.start()) for m in _WORD.finditer(text, low, match.start())]
         begin = before.pop()[1] if before and before[-1][1] + len(before[-1][0]) == match.start() else match.start()
@@ -216,7 +223,7 @@ def windows(text: str) -> Iterator[list[tuple[str, int]]]:
             yield run
             run = []
         run += before[-2:] if not run else before
-        run.append((word[0][:_LONGEST], begin))
+        run.append((word[0], begin))
         at = last = word.end()
         if len(run) >= 64:
             yield run

@@ -178,6 +178,16 @@ def test_personal_data_patterns_and_model(spark):
     assert redacted[0] is None and redacted[8] == texts[8] and redacted[12] == "[card]"
 
 
+def test_long_secrets_are_masked_to_their_end(spark):
+    # Made-up keys: random characters, one of them with its first digit far from the beginning.
+    pick = np.random.default_rng(4)
+    key = lambda letters, count: "".join(pick.choice(list(letters), count))
+    keys = [key("abcdefXYZ0123456789+/", 900), key("abcdefghXYZ", 700) + key("abc0123456789", 200)]
+    texts = [f"the key {k} ends here" for k in keys]
+    redacted = {r["doc_id"]: r["text"] for r in personal_data.redact_personal_data(table(spark, texts)).collect()}
+    assert redacted == {0: "the key [secret] ends here", 1: "the key [secret] ends here"}
+
+
 def test_sequence_model_labels_new_sentences():
     sentences = personal_data.labelled_sentences(1200)
     model = personal_data.SequenceModel().fit(sentences[:900])
@@ -205,16 +215,6 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 60 and found[50][1][0] == 7 and set(found) == set(range(0, 600, 50))
 
 
-def test_masks_find_every_placement_of_replaced_words():
-    fits = lambda mask, at, bad: all(c == "0" or at + i not in bad for i, c in enumerate(mask))
-    for size in range(decontamination.LEAST_WORDS, 21):
-        for bad in itertools.combinations(range(size), size // 5):
-            assert any(fits(m, at, bad) for m in decontamination.MASKS for at in range(size - len(m) + 1))
-
-
-def test_benchmark_passages(spark):
-    item = [f"item{i}" for i in range(30)]
-    swapped = [("other" if i % 6 == 2 else w) for i, w in enumerate(item)]
 def test_few_vectors_are_all_found(spark):
     random = np.random.default_rng(8)
     vectors = random.standard_normal((300, 16)).tolist() + random.standard_normal((4, 24)).tolist() + random.standard_normal((6, 40)).tolist() + [[1.0], [0.0]]
@@ -230,6 +230,16 @@ def test_few_vectors_are_all_found(spark):
     assert all(len(found[q]) == 5 for q in range(290, 300)) and set(found) == set(range(290, 310))
 
 
+def test_masks_find_every_placement_of_replaced_words():
+    fits = lambda mask, at, bad: all(c == "0" or at + i not in bad for i, c in enumerate(mask))
+    for size in range(decontamination.LEAST_WORDS, 21):
+        for bad in itertools.combinations(range(size), size // 5):
+            assert any(fits(m, at, bad) for m in decontamination.MASKS for at in range(size - len(m) + 1))
+
+
+def test_benchmark_passages(spark):
+    item = [f"item{i}" for i in range(30)]
+    swapped = [("other" if i % 6 == 2 else w) for i, w in enumerate(item)]
     sparse = [("other" if i % 3 == 2 else w) for i, w in enumerate(item)]
     texts = [*odd_texts(), prose(1, 50) + " " + " ".join(item) + ". " + prose(2, 9), " ".join(swapped).upper(), " ".join(sparse), " ".join(item[5:20]), " ".join(item[:9])]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")
