@@ -140,6 +140,21 @@ def test_word_counts_and_scores_of_the_language_model(spark):
     assert context_mixing.score_documents(table(spark, []), remainder("doc_id", 5) != 1).count() == 0
 
 
+def test_word_order_counts_in_the_language_model(spark):
+    # Each word has only two that follow it, so shuffled words are far less likely.
+    def walk(seed: int) -> list[str]:
+        random, at, found = np.random.default_rng(seed), seed % 100, []
+        for _ in range(150):
+            at = (7 * at + 3 + int(random.integers(2))) % 100
+            found.append(WORDS[at])
+        return found
+
+    fluent = [walk(i) for i in range(200)]
+    texts = [" ".join(w) for w in fluent] + [" ".join(np.random.default_rng(i).permutation(fluent[i])) for i in range(190, 200)]
+    scores = {r["doc_id"]: r["score"] for r in context_mixing.score_documents(table(spark, texts), F.col("doc_id") < 190).collect()}
+    assert all(scores[i] > 0.8 * scores[i + 10] for i in range(190, 200))
+
+
 def test_quality_separates_held_out_texts(spark):
     texts = [prose(i, 80) if i % 2 else " ".join(f"{w}!!" for w in prose(i, 80).upper().split()) for i in range(160)] + odd_texts()
     labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(None, 1), (3, None)], "doc_id long, quality long")
