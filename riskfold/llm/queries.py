@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import bpe, context_mixing, decontamination, license_scan, near_duplicates, quality, vector_search, warc
+from riskfold.llm import bpe, context_mixing, decontamination, lexical_search, license_scan, near_duplicates, quality, sharding, vector_search, warc
 from riskfold.llm import personal_data as pii
 from riskfold.session import shared_dir
 from riskfold.sources.tables import table_path
@@ -78,3 +78,14 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is by a model of four fifths of them."""
     return context_mixing.score_documents(_table(spark, data_dir, "documents"), remainder("doc_id", 5) != 1)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal size in bytes, with equal texts together."""
+    placed = sharding.shard_documents(_table(spark, data_dir, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
