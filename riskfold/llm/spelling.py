@@ -121,7 +121,7 @@ class Filters:
 
     def maybe(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Which hashes may be those of words with the given lengths."""
-        lengths = np.minimum(lengths, len(self.size) - 1)
+        lengths = np.minimum(lengths, LONG)
         size = self.size[lengths]
         at, bits = _cells(hashes, np.maximum(size, 1))
         return (size > 0) & (self.bits[np.minimum(self.begin[lengths] + at, len(self.bits) - 1)] & bits == bits)
@@ -130,7 +130,7 @@ class Filters:
 def build_filters(words: DataFrame, most: int = FILTER_BLOCKS) -> Filters:
     """Filters of the distinct words in ``words``. Blocks are filled in the tasks and added up by Spark."""
     lengths = {r["length"]: r["n"] for r in words.groupBy(F.least(F.length("word"), F.lit(LONG)).alias("length")).agg(F.count("*").alias("n")).collect()}
-    size = np.zeros(LONG + 2, np.int64)
+    size = np.zeros(LONG + 1, np.int64)
     for length, n in lengths.items():
         size[length] = max(1, min(n // _WORDS_A_BLOCK, most * n // sum(lengths.values())))
     begin = np.concatenate([[0], np.cumsum(size)[:-1]])
