@@ -1,227 +1,427 @@
-"""Boosted-tree training with early stopping on ROC AUC, per-round curves and split counts.
-
-Training uses MLlib's ``GBTClassifier`` (logistic loss). Spark has no
-early stopping on AUC with patience, so:
-
-- a model is fitted for a chunk of rounds; the per-round holdout AUC curve is
-  computed from it; if the best round is followed by ``patience`` rounds
-  without gain, training stops, otherwise the next fit doubles the rounds.
-  With a fixed seed the first trees of a longer fit equal those of a shorter
-  one, so the result is that of one long run stopped early;
-- the per-round curve comes from each row's leaf index in every tree
-  (``leafCol``), whose weighted leaf values are added up over the rounds
-  within the row, then ranked per round by ``exact_auc``;
-- the leaf-value and split tables are read from the model's saved node
-  data, where nodes are numbered in pre-order and leaves are indexed in the
-  same order (a layout pinned by a test that rebuilds the model's own margins).
-
-Missing feature values are replaced by a value below every real one, so a
-split can still send missing values their own way.
+"""Boosted decision trees for a yes-or-no label, trained by second-order gradient steps on binned features.
+
+Feature values are replaced once by the numbers of their quantile bins, with bin 0 for missing values. A tree grows level
+by level: the rows' gradients are added up by node, feature and bin, and each node is split where the loss falls most. A
+split also learns to which side missing values go. Gradients are rounded to whole numbers before they are added,
+so sums, and with them the trees, don't depend on how rows are spread over tasks.
+
+Training goes on from one round to the next, and several models over the same rows (such as those of a
+cross-validation) are trained together. There are two ways, which give the same trees:
+
+- Rows that exceed ``ALONE_BYTES`` stay spread out. Each pass over them adds up one level of the current trees of all models.
+- Fewer rows are sent to one task for each model, which trains it without further exchange.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Generator, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.metrics import exact_auc
+from riskfold.operators.quantiles import exact_quantiles, feature_rows, feature_values
 
-MISSING_VALUE = -1.0e30
-ROWS_PER_TRAINING_PARTITION = 200_000
+#: Binned rows up to this size are trained on by one task for each model.
+ALONE_BYTES = 16 << 20
+#: Rounds after which spread-out rows keep their scores and validation rows are ranked.
+_ROUNDS_A_STATE = 25
+_UNIT = float(1 << 20)
 
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Binary logistic boosted trees."""
+    """Settings of the trees. A node needs ``min_child_weight`` of second derivatives on both sides to be split."""
 
     max_depth: int = 4
     step_size: float = 0.05
     subsample: float = 0.7
     feature_subset: float = 0.7
     seed: int = 1337
-    max_bins: int = 32
-
-    def as_dict(self) -> dict:
-        return asdict(self)
+    max_bins: int = 64
+    min_child_weight: float = 1.0
+    l2: float = 1.0
 
 
 @dataclass(frozen=True)
-class StoppedFit:
-    model: GBTClassificationModel
-    best_round: int
-    best_auc: float | None
-    rounds_trained: int
-    curve: list[tuple[int, float | None]]
-
-
-def training_frame(
-    df: DataFrame, features: Sequence[str], key: str, label: str | None, extra: Sequence[str] = ()
-) -> DataFrame:
-    """(key, [label as double], extra..., features vector) with missing values mapped below the data."""
-    filled = df.select(
-        key,
-        *([F.col(label).cast("double").alias("label")] if label else []),
-        *extra,
-        *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_VALUE)).alias(f"_f{i}") for i, c in enumerate(features)],
-    )
-    assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(features))], outputCol="features")
-    return assembler.transform(filled).select(key, *(["label"] if label else []), *extra, "features")
-
-
-def sized_for_training(df: DataFrame, n_rows: int, key: str) -> DataFrame:
-    """Lay rows out for training: about ROWS_PER_TRAINING_PARTITION rows per task,
-    each row's task chosen by its key and rows sorted by key inside each task.
-
-    Row subsampling in tree training is seeded per partition, so the layout
-    must not depend on the order in which upstream shuffles delivered rows;
-    with it fixed by key, a recomputed job trains the same model. Tree training
-    also runs several small jobs per round, so tiny inputs want few tasks.
-    """
-    n = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
-    return df.repartition(n, key).sortWithinPartitions(key)
-
-
-def fit_rounds(train: DataFrame, params: BoostParams, rounds: int) -> GBTClassificationModel:
-    gbt = GBTClassifier(
-        maxIter=int(rounds),
-        maxDepth=params.max_depth,
-        stepSize=params.step_size,
-        subsamplingRate=params.subsample,
-        featureSubsetStrategy=str(params.feature_subset),
-        seed=params.seed,
-        maxBins=params.max_bins,
-        lossType="logistic",
-    )
-    return gbt.fit(train)
-
-
-def tree_nodes(spark: SparkSession, model: GBTClassificationModel, folder: str) -> DataFrame:
-    """(tree, node_id, prediction, is_leaf, feature_index) of every node, from the saved model."""
-    path = f"{folder.rstrip('/')}/model-{uuid.uuid4().hex}"
-    model.write().overwrite().save(path)
-    data = spark.read.parquet(f"{path}/data")
-    return data.select(
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("node_id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        (F.col("nodeData.leftChild") < 0).alias("is_leaf"),
-        F.col("nodeData.split.featureIndex").alias("feature_index"),
-    )
-
-
-def leaf_values(nodes: DataFrame, tree_weights: Sequence[float]) -> DataFrame:
-    """(tree, leaf, weighted_value): leaves numbered in pre-order within each tree."""
-    w = Window.partitionBy("tree").orderBy("node_id")
-    weights = F.array(*[F.lit(float(x)) for x in tree_weights])
-    return (
-        nodes.where("is_leaf")
-        .withColumn("leaf", (F.row_number().over(w) - 1).cast("int"))
-        .select("tree", "leaf", (F.col("prediction") * F.element_at(weights, F.col("tree") + 1)).alias("weighted_value"))
-    )
-
-
-def round_margins(
-    model: GBTClassificationModel, df: DataFrame, leaves: DataFrame, key: str, keep: Sequence[str] = (), from_round: int = 1
-) -> DataFrame:
-    """(key, keep..., round, margin): the ensemble's margin after each round r = from_round..trees.
-
-    The leaf values, at most 2^depth for each tree, travel with the function that adds them up within each row.
-    """
-    found = leaves.toPandas()
-    values = np.zeros((len(model.treeWeights), int(found["leaf"].max()) + 1))
-    values[found["tree"], found["leaf"]] = found["weighted_value"]
-
-    @F.pandas_udf("array<double>")
-    def running(reached: pd.Series) -> pd.Series:
-        if reached.empty:
-            return reached
-        rows = np.stack(reached.to_numpy()).astype(int)
-        return pd.Series(list(values[np.arange(len(values)), rows].cumsum(axis=1)[:, from_round - 1 :]))
-
-    reached = model.copy().setLeafCol("_leaves").transform(df)
-    return reached.select(
-        key, *keep, F.posexplode(running(vector_to_array("_leaves"))).alias("_place", "margin")
-    ).select(key, *keep, (F.col("_place") + from_round).alias("round"), "margin")
-
-
-def auc_curve(
-    spark: SparkSession,
-    model: GBTClassificationModel,
-    valid: DataFrame,
-    key: str,
-    folder: str,
-    from_round: int = 1,
-) -> DataFrame:
-    """(round, auc) on ``valid`` (which has a ``label`` column) for rounds ``from_round``.. of the model."""
-    leaves = leaf_values(tree_nodes(spark, model, folder), model.treeWeights)
-    margins = round_margins(model, valid, leaves, key, keep=["label"], from_round=from_round)
-    return exact_auc(margins, ["round"], "margin", "label").select("round", "auc")
-
-
-def fit_with_early_stopping(
-    spark: SparkSession,
-    fit: DataFrame,
-    valid: DataFrame,
-    params: BoostParams,
-    key: str,
-    folder: str,
-    max_rounds: int,
-    patience: int = 50,
-    first_chunk: int = 100,
-) -> StoppedFit:
-    """Fit until ``patience`` rounds pass without a higher validation AUC, or ``max_rounds``.
-
-    The best round is the earliest with the greatest AUC. ``rounds_trained``
-    is where a round-by-round run would have stopped (best + patience, or the
-    cap) and the curve covers rounds 1..rounds_trained. The returned model
-    holds the last chunk's trees (at least ``rounds_trained``); its first
-    ``best_round`` trees are the selected model, and scores at that round come
-    from ``round_margins``.
-    """
-    rounds = min(first_chunk, max_rounds)
-    known: dict[int, float | None] = {}
-    while True:
-        model = fit_rounds(fit, params, rounds)
-        # The first trees of a longer fit equal the shorter fit's, so earlier rounds keep their AUC.
-        new = auc_curve(spark, model, valid, key, folder, from_round=len(known) + 1).collect()
-        known.update({int(r["round"]): r["auc"] for r in new})
-        rows = sorted(known.items())
-        best_round, best_auc, since = 0, None, 0
-        stopped_at = rounds
-        for r, auc in rows:
-            if auc is not None and (best_auc is None or auc > best_auc):
-                best_round, best_auc, since = r, auc, 0
-            else:
-                since += 1
-            if since >= patience:
-                stopped_at = r
+class Fit:
+    """A model to train. Rows with bit ``held_out`` of their ``valid`` column are left out and rank the rounds; training stops
+    ``patience`` rounds after the best one. ``columns`` are the features to use; None means all."""
+
+    max_rounds: int
+    held_out: int | None = None
+    patience: int | None = None
+    columns: tuple[int, ...] | None = None
+
+
+@dataclass
+class Trees:
+    """Trees of equal depth; node i of a tree has the children 2i + 1 (at most ``cut``) and 2i + 2. Leaves have feature -1."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    missing_left: np.ndarray
+    value: np.ndarray
+
+    @staticmethod
+    def empty(count: int, depth: int) -> Trees:
+        shape = (count, (2 << depth) - 1)
+        return Trees(np.full(shape, -1, np.int32), np.zeros(shape, np.float32), np.zeros(shape, bool), np.zeros(shape))
+
+    def __len__(self) -> int:
+        return len(self.feature)
+
+    def __getitem__(self, part: slice) -> Trees:
+        return Trees(self.feature[part], self.cut[part], self.missing_left[part], self.value[part])
+
+    def __add__(self, other: Trees) -> Trees:
+        return Trees(*(np.concatenate([getattr(self, n), getattr(other, n)]) for n in ("feature", "cut", "missing_left", "value")))
+
+    def reach(self, tree: int, rows: np.ndarray, missing: np.ndarray, levels: int) -> np.ndarray:
+        """The node at which each row arrives after so many levels, or the leaf at which it stops before."""
+        feature, cut, left = self.feature[tree], self.cut[tree], self.missing_left[tree]
+        node, every = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for _ in range(levels):
+            tested = np.maximum(feature[node], 0)
+            right = np.where(missing[every, tested], ~left[node], rows[every, tested] > cut[node])
+            node = np.where(feature[node] < 0, node, 2 * node + 1 + right)
+        return node
+
+    def steps(self, rows: np.ndarray, missing: np.ndarray) -> Iterator[np.ndarray]:
+        """What each tree adds to the rows' scores."""
+        depth = self.feature.shape[1].bit_length() - 1
+        for tree in range(len(self)):
+            yield self.value[tree][self.reach(tree, rows, missing, depth)]
+
+
+def _drawn(draw: np.ndarray, params: BoostParams, number: int) -> np.ndarray:
+    """The rows that a round learns from, by a hash of their keys and the round."""
+    x = draw + np.uint64((params.seed * 1_000_003 + number) * 0x9E3779B97F4A7C15 % (1 << 64))
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (x >> np.uint64(40)) < np.uint64(int(params.subsample * (1 << 24)))
+
+
+def _columns(fit: Fit, params: BoostParams, features: int, number: int) -> np.ndarray:
+    """The features that a round may split on."""
+    allowed = np.arange(features) if fit.columns is None else np.array(fit.columns)
+    count = max(1, round(params.feature_subset * len(allowed)))
+    drawn = np.zeros(features, bool)
+    drawn[np.random.default_rng([params.seed, number]).permutation(allowed)[:count]] = True
+    return drawn
+
+
+def _grow(columns: np.ndarray, params: BoostParams) -> Generator[tuple[Trees, int], np.ndarray, Trees]:
+    """Grow one tree. For each level it asks for the sums by derivative, node, feature and bin."""
+    tree, weight = Trees.empty(1, params.max_depth), lambda g, h: -params.step_size * g / (h + params.l2)
+    for level in range(params.max_depth):
+        sums = (yield tree, level) / _UNIT
+        first, total = (1 << level) - 1, sums[:, :, 0].sum(axis=2)
+        if level == 0:
+            tree.value[0, 0] = weight(*total[:, 0])
+        upto = np.cumsum(sums[:, :, :, 1:], axis=3)
+        # Missing values go right, or left.
+        left = np.stack([upto, upto + sums[:, :, :, :1]], axis=1)
+        right = total[:, None, :, None, None] - left
+        loss = lambda part: part[0] ** 2 / (part[1] + params.l2)
+        gain = loss(left) + loss(right) - loss(total)[None, :, None, None]
+        fits = (np.minimum(left[1], right[1]) >= params.min_child_weight) & columns[None, None, :, None]
+        gain = np.where(fits, gain, 0).transpose(1, 2, 3, 0).reshape(1 << level, -1)
+        best = gain.argmax(axis=1)
+        split = np.flatnonzero(gain[np.arange(len(gain)), best] > 1e-6)
+        if not len(split):
+            break
+        feature, cut, side = np.unravel_index(best[split], (len(columns), upto.shape[3], 2))
+        node = first + split
+        tree.feature[0, node], tree.cut[0, node], tree.missing_left[0, node] = feature, cut + 1, side == 1
+        tree.value[0, 2 * node + 1] = weight(*left[:, side, split, feature, cut])
+        tree.value[0, 2 * node + 2] = weight(*right[:, side, split, feature, cut])
+    return tree
+
+
+@dataclass
+class Block:
+    """Binned rows, their labels, the hashes by which they are drawn, and the models that hold them out."""
+
+    bins: np.ndarray
+    label: np.ndarray
+    draw: np.ndarray
+    valid: np.ndarray
+
+    @staticmethod
+    def of(batch: pa.RecordBatch | pa.Table) -> Block:
+        number = lambda name, kind: batch.column(name).to_numpy(zero_copy_only=False).astype(kind)
+        bins = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+        return Block(bins, number("label", float), number("draw", np.int64).view(np.uint64), number("valid", np.int64))
+
+    def held_out(self, fit: Fit) -> np.ndarray:
+        return np.zeros(len(self.label), bool) if fit.held_out is None else self.valid >> fit.held_out & 1 > 0
+
+    def sums(self, scores: np.ndarray, used: np.ndarray, tree: Trees, level: int, bins: int) -> np.ndarray:
+        """First and second derivatives of the loss, added up by node of the level, feature and bin."""
+        rows = self.bins[used]
+        node = tree.reach(0, rows, rows == 0, level) - ((1 << level) - 1)
+        inside = node >= 0
+        rows, node, chance = rows[inside], node[inside], 1 / (1 + np.exp(-scores[used][inside]))
+        features = rows.shape[1]
+        cells = (((node * features)[:, None] + np.arange(features)) * bins + rows).ravel()
+        added = [np.rint(x * _UNIT) for x in (chance - self.label[used][inside], chance * (1 - chance))]
+        size = (features * bins) << level
+        return np.stack([np.bincount(cells, np.repeat(x, features), size) for x in added]).reshape(2, 1 << level, features, bins)
+
+
+def auc(scores: np.ndarray, label: np.ndarray) -> float | None:
+    """Exact ROC AUC, where ties count half; None without rows of both labels."""
+    _, at = np.unique(scores, return_inverse=True)
+    yes, no = np.bincount(at, label), np.bincount(at, 1 - label)
+    pairs = yes.sum() * no.sum()
+    return float((yes * (np.cumsum(no) - no / 2)).sum() / pairs) if pairs else None
+
+
+@dataclass
+class Fitted:
+    """A trained model: its trees, and for each round the AUC on the rows held out."""
+
+    trees: Trees
+    curve: list[float | None]
+
+    @property
+    def best_round(self) -> int:
+        """The earliest round with the greatest AUC."""
+        known = [-1.0 if a is None else a for a in self.curve]
+        return known.index(max(known)) + 1 if known else len(self.trees)
+
+    @property
+    def best_auc(self) -> float | None:
+        return self.curve[self.best_round - 1] if self.curve else None
+
+    def stops(self, fit: Fit) -> bool:
+        return len(self.trees) >= fit.max_rounds or fit.patience is not None and len(self.curve) - self.best_round >= fit.patience
+
+
+def _fit_alone(block: Block, fit: Fit, params: BoostParams, bins: int) -> Fitted:
+    """Train one model on rows that are all here."""
+    fitted = Fitted(Trees.empty(0, params.max_depth), [])
+    scores, out, missing, trees = np.zeros(len(block.label)), block.held_out(fit), block.bins == 0, []
+    while not fitted.stops(fit):
+        number = len(fitted.trees)
+        growing = _grow(_columns(fit, params, block.bins.shape[1], number), params)
+        used, answer = _drawn(block.draw, params, number) & ~out, None
+        while True:
+            try:
+                tree, level = growing.send(answer)
+            except StopIteration as grown:
+                trees.append(grown.value)
                 break
-        if since >= patience or rounds >= max_rounds:
-            best_round = max(best_round, 1)
-            return StoppedFit(model, best_round, best_auc, stopped_at, [(r, a) for r, a in rows if r <= stopped_at])
-        rounds = min(max_rounds, rounds * 2)
-
-
-def positive_probability(model: GBTClassificationModel, df: DataFrame, keep: Sequence[str], out_col: str) -> DataFrame:
-    """keep... and the model's probability of class 1."""
-    return model.transform(df).select(*keep, vector_to_array("probability")[1].alias(out_col))
-
-
-def split_counts(nodes: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    """(feature, importance): number of split nodes testing each feature, unused ones absent."""
-    names = F.array(*[F.lit(n) for n in feature_names])
-    return (
-        nodes.where(~F.col("is_leaf"))
-        .groupBy("feature_index")
-        .agg(F.count(F.lit(1)).alias("importance"))
-        .select(F.element_at(names, F.col("feature_index") + 1).alias("feature"), F.col("importance").cast("long"))
-    )
+            answer = block.sums(scores, used, tree, level, bins)
+        fitted.trees += trees[-1]
+        scores += next(trees[-1].steps(block.bins, missing))
+        if fit.held_out is not None:
+            fitted.curve.append(auc(scores[out], block.label[out]))
+    return fitted
+
+
+def _fit_each_alone(rows: DataFrame, fits: Sequence[Fit], params: BoostParams, bins: int) -> list[Fitted]:
+    spark = rows.sparkSession
+    held = spark.sparkContext.broadcast(rows.toArrow())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (i for batch in batches for i in batch.column("id").to_pylist()):
+            fitted = _fit_alone(Block.of(held.value), fits[number], params, bins)
+            trees = [getattr(fitted.trees, n).tobytes() for n in ("feature", "cut", "missing_left", "value")]
+            yield pa.RecordBatch.from_pydict({"id": [number], "trees": [trees], "curve": pa.array([fitted.curve], pa.list_(pa.float64()))})
+
+    found = spark.range(0, len(fits), 1, len(fits)).mapInArrow(run, "id long, trees array<binary>, curve array<double>").collect()
+    held.unpersist()
+    kinds, nodes = (np.int32, np.float32, bool, float), (2 << params.max_depth) - 1
+    return [
+        Fitted(Trees(*(np.frombuffer(part, kind).reshape(-1, nodes) for part, kind in zip(r["trees"], kinds, strict=True))), list(r["curve"]))
+        for r in sorted(found, key=lambda r: r["id"])
+    ]
+
+
+def _add_up(state: DataFrame, asked: dict[int, tuple[Trees, int]], fits: Sequence[Fit], new: dict[int, Trees], number: int, params: BoostParams, bins: int) -> dict[int, np.ndarray]:
+    """One pass over all rows: the sums that each growing tree asks for. Tasks add up their own rows first, then Spark the tasks."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            block = Block.of(batch)
+            scores = np.frombuffer(b"".join(batch.column("scores").to_pylist())).reshape(batch.num_rows, -1)
+            drawn, missing = _drawn(block.draw, params, number), block.bins == 0
+            for fit, (tree, level) in asked.items():
+                own = scores[:, fit] + sum(new[fit].steps(block.bins, missing))
+                total[fit] = total.get(fit, 0) + block.sums(own, drawn & ~block.held_out(fits[fit]), tree, level, bins)
+        # One row for each feature, so that the next step is spread over tasks too.
+        for fit, sums in total.items():
+            parts = [np.ascontiguousarray(sums[:, :, f]).astype(np.int64).tobytes() for f in range(sums.shape[2])]
+            yield pa.RecordBatch.from_pydict({"fit": [fit] * len(parts), "feature": list(range(len(parts))), "part": pa.array(parts, pa.binary())})
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for fit, feature, part in zip(*(batch.column(c).to_pylist() for c in ("fit", "feature", "part")), strict=True):
+                total[fit, feature] = total.get((fit, feature), 0) + np.frombuffer(part, np.int64)
+        if total:
+            fit, feature = zip(*total, strict=True)
+            yield pa.RecordBatch.from_pydict({"fit": fit, "feature": feature, "part": pa.array([t.tobytes() for t in total.values()], pa.binary())})
+
+    schema = "fit long, feature long, part binary"
+    found: dict[int, list] = {fit: [] for fit in asked}
+    for row in state.mapInArrow(partial, schema).repartition("fit", "feature").mapInArrow(whole, schema).collect():
+        found[row["fit"]].append((row["feature"], np.frombuffer(row["part"], np.int64).reshape(2, -1, bins)))
+    return {fit: np.stack([part for _, part in sorted(parts, key=lambda p: p[0])], axis=2) for fit, parts in found.items()}
+
+
+def _scored(rows: DataFrame, trees: list[Trees]) -> DataFrame:
+    """The rows with their scores by each model so far."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = Block.of(batch)
+            missing = block.bins == 0
+            scores = np.zeros((batch.num_rows, len(trees)))
+            for i, own in enumerate(trees):
+                for step in own.steps(block.bins, missing):
+                    scores[:, i] += step
+            yield batch.append_column("scores", pa.array([s.tobytes() for s in scores], pa.binary()))
+
+    return rows.mapInArrow(add, "label double, draw long, valid long, bins binary, scores binary")
+
+
+def _curves(state: DataFrame, fits: Sequence[Fit], new: dict[int, Trees]) -> dict[int, list[float | None]]:
+    """For each model with rows held out, their AUC after each new round."""
+
+    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = Block.of(batch)
+            scores = np.frombuffer(b"".join(batch.column("scores").to_pylist())).reshape(batch.num_rows, -1)
+            for fit, trees in new.items():
+                out = block.held_out(fits[fit])
+                own, rows = scores[out, fit].copy(), block.bins[out]
+                for i, step in enumerate(trees.steps(rows, rows == 0)):
+                    own += step
+                    count = len(own)
+                    yield pa.RecordBatch.from_pydict({"fit": np.full(count, fit), "step": np.full(count, i), "score": own.copy(), "label": block.label[out]})
+
+    found = {(r["fit"], r["step"]): r["auc"] for r in exact_auc(state.mapInArrow(margins, "fit long, step long, score double, label double"), ["fit", "step"], "score", "label").collect()}
+    return {fit: [found.get((fit, i)) for i in range(len(trees))] if fits[fit].held_out is not None else [] for fit, trees in new.items()}
+
+
+def _fit_together(rows: DataFrame, fits: Sequence[Fit], params: BoostParams, bins: int, features: int) -> list[Fitted]:
+    fitted = [Fitted(Trees.empty(0, params.max_depth), []) for _ in fits]
+    while going := [i for i, fit in enumerate(fits) if not fitted[i].stops(fit)]:
+        state = _scored(rows, [f.trees for f in fitted]).persist(StorageLevel.MEMORY_AND_DISK)
+        new = {i: Trees.empty(0, params.max_depth) for i in going}
+        done = len(fitted[going[0]].trees)
+        for number in range(done, done + _ROUNDS_A_STATE):
+            growing = {i: _grow(_columns(fits[i], params, features, number), params) for i in going if number < fits[i].max_rounds}
+            asked, before = {i: next(g) for i, g in growing.items()}, dict(new)
+            while asked:
+                sums, asked_next = _add_up(state, asked, fits, before, number, params, bins), {}
+                for i in asked:
+                    try:
+                        asked_next[i] = growing[i].send(sums[i])
+                    except StopIteration as grown:
+                        new[i] = new[i] + grown.value
+                asked = asked_next
+        curves = _curves(state, fits, new)
+        state.unpersist()
+        for i in going:
+            # Rounds after the one at which training would have stopped are left out.
+            for r in range(len(new[i])):
+                fitted[i] = Fitted(fitted[i].trees + new[i][r : r + 1], fitted[i].curve + curves[i][r : r + 1])
+                if fitted[i].stops(fits[i]):
+                    break
+    return fitted
+
+
+def bin_rows(rows: DataFrame, edges: list[np.ndarray]) -> DataFrame:
+    """(label, draw, valid, ``features``) with ``bins`` in place of the features: one byte each, 0 for a missing value."""
+
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = feature_values(batch)
+            bins = np.stack([np.searchsorted(e, values[:, i]) + 1 for i, e in enumerate(edges)], axis=1) if len(edges) else np.zeros(values.shape)
+            bins = np.where(np.isnan(values), 0, bins).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("label", "draw", "valid")), pa.array([b.tobytes() for b in bins], pa.binary())], names=["label", "draw", "valid", "bins"])
+
+    return rows.select("label", "draw", "valid", "features").mapInArrow(binned, "label double, draw long, valid long, bins binary")
+
+
+def held_out_bits(*conditions: Column) -> Column:
+    """The ``valid`` column: bit i is set where condition i holds."""
+    return sum((F.when(c, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(conditions)), F.lit(0).cast("long"))
+
+
+@dataclass
+class BinnedRows:
+    """Training rows ready for any number of models, and the bins' edges. ``rows`` should be stored, as it is read often."""
+
+    rows: DataFrame
+    edges: list[np.ndarray]
+
+    def fit(self, fits: Sequence[Fit], params: BoostParams, alone_bytes: int | None = None) -> list[Fitted]:
+        """Train all models. Their trees test feature values, not bins."""
+        bins, features = max([len(e) for e in self.edges], default=0) + 2, len(self.edges)
+        small = self.rows.count() * features <= (ALONE_BYTES if alone_bytes is None else alone_bytes)
+        found = _fit_each_alone(self.rows, fits, params, bins) if small else _fit_together(self.rows, fits, params, bins, features)
+        return [replace(f, trees=self._with_values(f.trees)) for f in found]
+
+    def _with_values(self, trees: Trees) -> Trees:
+        borders = np.full((len(self.edges) + 1, 258), np.inf, np.float32)
+        for i, edges in enumerate(self.edges):
+            borders[i, 1 : len(edges) + 1] = edges
+        return replace(trees, cut=borders[trees.feature, trees.cut.astype(np.int64)])
+
+
+def training_edges(rows: DataFrame, features: int, params: BoostParams) -> list[np.ndarray]:
+    """Borders of the bins: exact quantiles of the rows' ``features``."""
+    return exact_quantiles(rows, features, params.max_bins)
+
+
+def node_table(spark: SparkSession, trees: Trees, features: Sequence[str]) -> DataFrame:
+    """(round, node, feature, at_most, missing_left, value): every node of a model, from which it can be read back."""
+    rows, todo = [], [(t, 0) for t in range(len(trees))]
+    while todo:
+        t, node = todo.pop()
+        split = int(trees.feature[t, node])
+        rows.append((t + 1, node, features[split] if split >= 0 else None, float(trees.cut[t, node]), bool(trees.missing_left[t, node]), float(trees.value[t, node])))
+        todo += [(t, 2 * node + 1), (t, 2 * node + 2)] if split >= 0 else []
+    return spark.createDataFrame(rows, "round int, node int, feature string, at_most float, missing_left boolean, value double")
+
+
+def read_nodes(nodes: DataFrame, features: Sequence[str]) -> Trees:
+    """The trees in a table written by ``node_table``."""
+    found, place = nodes.toPandas(), {f: i for i, f in enumerate(features)}
+    if found.empty:
+        return Trees.empty(0, 0)
+    trees = Trees.empty(int(found["round"].max()), int(found["node"].max() + 1).bit_length() - 1)
+    at = found["round"].to_numpy() - 1, found["node"].to_numpy()
+    trees.feature[at] = [place.get(f, -1) for f in found["feature"]]
+    trees.cut[at], trees.missing_left[at], trees.value[at] = found["at_most"], found["missing_left"], found["value"]
+    return trees
+
+
+def positive_probability(trees: Trees, df: DataFrame, features: Sequence[str], key: str, out_col: str) -> DataFrame:
+    """(key, out_col): the model's probability of label 1 for each row of a feature table."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = feature_values(batch)
+            total = np.zeros(len(values))
+            for step in trees.steps(values, np.isnan(values)):
+                total += step
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(1 / (1 + np.exp(-total)))], names=[key, out_col])
+
+    rows = feature_rows(df, [key], features)
+    return rows.mapInArrow(score, f"{key} {rows.schema[key].dataType.simpleString()}, {out_col} double")
+
+
+def split_counts(nodes: DataFrame) -> DataFrame:
+    """(feature, importance): in how many nodes each feature is tested; unused ones are absent."""
+    return nodes.where("feature is not null").groupBy("feature").agg(F.count("*").alias("importance"))

@@ -1,98 +1,91 @@
-"""Boosted trees: margins rebuilt from leaves, split counts, early stopping on a planted signal."""
-
-import random
+"""Boosted trees: both ways of training agree, training goes on where it stopped, and planted signals are found."""
 
+import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskfold.operators.boosting import (
-    BoostParams,
-    fit_rounds,
-    fit_with_early_stopping,
-    leaf_values,
-    round_margins,
-    split_counts,
-    training_frame,
-    tree_nodes,
-)
-from riskfold.session import shared_dir
+from riskfold.operators import boosting
+from riskfold.operators.boosting import BinnedRows, BoostParams, Fit
+from riskfold.operators.metrics import exact_auc
+from riskfold.operators.quantiles import exact_quantiles, feature_rows
+
+NAMES = ["x1", "x2", "x3", "empty"]
+PARAMS = BoostParams(step_size=0.2, max_depth=3, max_bins=16)
 
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    rng = random.Random(5)
-    rows = []
+    """Label 1 is likely where x1 is above 0.6, and where x2 is missing."""
+    rng, rows = np.random.default_rng(5), []
     for k in range(1500):
-        x1, x2 = rng.random(), rng.random()
-        y = int(rng.random() < (0.8 if x1 > 0.6 else 0.1))
-        rows.append((k, y, x1, x2 if rng.random() > 0.2 else None))
-    df = spark.createDataFrame(rows, "k long, y int, x1 double, x2 double")
-    return training_frame(df, ["x1", "x2"], "k", "y").cache()
-
-
-def test_training_layout_does_not_depend_on_input_order(spark, planted):
-    from riskfold.operators.boosting import sized_for_training
-
-    a = fit_rounds(sized_for_training(planted, 1500, "k"), BoostParams(step_size=0.1), 6)
-    shuffled = planted.repartition(5).orderBy(F.rand(3))
-    b = fit_rounds(sized_for_training(shuffled, 1500, "k"), BoostParams(step_size=0.1), 6)
-    pa = a.transform(planted).select("k", vector_to_array("probability")[1].alias("p"))
-    pb = b.transform(planted).select("k", vector_to_array("probability")[1].alias("q"))
-    assert pa.join(pb, "k").where("p != q").count() == 0
-
-
-def test_margins_rebuilt_from_leaves_equal_model_margin(spark, planted):
-    model = fit_rounds(planted, BoostParams(step_size=0.1), 12)
-    folder = shared_dir(spark, "test-boosting")
-    leaves = leaf_values(tree_nodes(spark, model, folder), model.treeWeights)
-    last = round_margins(model, planted, leaves, "k").where(F.col("round") == 12)
-    raw = model.transform(planted).select("k", vector_to_array("rawPrediction")[1].alias("m"))
-    worst = last.join(raw, "k").select(F.max(F.abs(F.col("margin") - F.col("m")))).first()[0]
-    assert worst < 1e-9
-
-
-def test_margins_need_no_shuffle_and_can_start_late(spark, planted):
-    model = fit_rounds(planted, BoostParams(step_size=0.1), 5)
-    leaves = leaf_values(tree_nodes(spark, model, shared_dir(spark, "test-boosting")), model.treeWeights)
-    every, late = round_margins(model, planted, leaves, "k"), round_margins(model, planted, leaves, "k", from_round=4)
-    assert "Exchange" not in late._jdf.queryExecution().executedPlan().toString()
-    assert every.where("round >= 4").exceptAll(late).isEmpty() and late.count() == 2 * planted.count()
-    assert round_margins(model, planted.where("k < 0"), leaves, "k").isEmpty()
-
-
-def test_split_counts_cover_every_split(spark, planted):
-    model = fit_rounds(planted, BoostParams(step_size=0.1), 8)
-    nodes = tree_nodes(spark, model, shared_dir(spark, "test-boosting"))
-    counts = {r["feature"]: r["importance"] for r in split_counts(nodes, ["x1", "x2"]).collect()}
-    assert sum(counts.values()) == sum((t.numNodes - 1) // 2 for t in model.trees)
-    assert counts["x1"] >= 1 and all(v >= 1 for v in counts.values())
-
-
-def test_early_stopping_finds_the_signal(spark, planted):
-    fit = planted.where("k % 5 != 0")
-    valid = planted.where("k % 5 = 0")
-    res = fit_with_early_stopping(
-        spark, fit, valid, BoostParams(step_size=0.1), "k", shared_dir(spark, "test-boosting"),
-        max_rounds=400, patience=20, first_chunk=30,
-    )
-    assert res.best_auc > 0.75
-    assert res.best_round <= res.rounds_trained <= res.best_round + 20
-    aucs = dict(res.curve)
-    assert max(a for a in aucs.values() if a is not None) == res.best_auc
-    assert min(r for r, a in aucs.items() if a == res.best_auc) == res.best_round
-
-
-def test_curve_built_across_chunks_equals_one_pass(spark, planted):
-    from riskfold.operators.boosting import auc_curve
-
-    fit = planted.where("k % 5 != 0")
-    valid = planted.where("k % 5 = 0")
-    folder = shared_dir(spark, "test-boosting")
-    res = fit_with_early_stopping(
-        spark, fit, valid, BoostParams(step_size=0.02), "k", folder, max_rounds=48, patience=40, first_chunk=6,
-    )
-    assert len(res.model.trees) > 6
-    one_pass = {r["round"]: r["auc"] for r in auc_curve(spark, res.model, valid, "k", folder).collect()}
-    for r, auc in res.curve:
-        assert one_pass[r] == pytest.approx(auc, abs=1e-12)
+        x1, x2, x3 = rng.random(3).tolist()
+        gone = rng.random() < 0.2
+        rows.append((k, int(rng.random() < (0.8 if x1 > 0.6 or gone else 0.1)), x1, None if gone else x2, x3, None))
+    return spark.createDataFrame(rows, "k long, y int, x1 double, x2 double, x3 double, empty double")
+
+
+@pytest.fixture(scope="module")
+def binned(planted):
+    keep = [F.col("y").cast("double").alias("label"), F.xxhash64("k").alias("draw"), boosting.held_out_bits(F.col("k") % 5 == 0, F.col("k") % 5 == 1).alias("valid")]
+    rows = feature_rows(planted, keep, NAMES)
+    edges = boosting.training_edges(rows, 4, PARAMS)
+    return BinnedRows(boosting.bin_rows(rows, edges).cache(), edges)
+
+
+def same(a, b):
+    assert all(np.array_equal(getattr(a.trees, n), getattr(b.trees, n)) for n in ("feature", "cut", "missing_left", "value"))
+    assert a.curve == pytest.approx(b.curve, abs=1e-12)
+
+
+def test_spread_out_rows_give_the_same_models_as_one_task(binned, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_A_STATE", 3)
+    fits = [Fit(5, held_out=0, patience=2), Fit(4, held_out=1), Fit(2), Fit(3, columns=(0, 2))]
+    alone = binned.fit(fits, PARAMS)
+    spread = BinnedRows(binned.rows.repartition(3), binned.edges).fit(fits, PARAMS, alone_bytes=0)
+    for a, b in zip(alone, spread, strict=True):
+        same(a, b)
+    assert set(np.unique(alone[3].trees.feature)) <= {-1, 0, 2}
+
+
+def test_a_longer_run_continues_a_shorter_one(binned):
+    short, long = (binned.fit([Fit(rounds, held_out=0)], PARAMS)[0] for rounds in (10, 20))
+    same(short, boosting.Fitted(long.trees[:10], long.curve[:10]))
+
+
+def test_early_stopping_and_scores(spark, planted, binned):
+    (fitted,) = binned.fit([Fit(400, held_out=0, patience=20)], PARAMS)
+    assert fitted.best_auc > 0.75 and fitted.best_auc == max(fitted.curve)
+    assert len(fitted.trees) == len(fitted.curve) == min(fitted.best_round + 20, 400)
+    nodes = boosting.node_table(spark, fitted.trees[: fitted.best_round], NAMES)
+    trees = boosting.read_nodes(nodes, NAMES)
+    scores = boosting.positive_probability(trees, planted, NAMES, "k", "p").join(planted.where("k % 5 = 0"), "k")
+    assert exact_auc(scores.withColumn("g", F.lit(1)), ["g"], "p", "y").first()["auc"] == pytest.approx(fitted.best_auc, abs=1e-9)
+    counts = {r["feature"]: r["importance"] for r in boosting.split_counts(nodes).collect()}
+    assert sum(counts.values()) == (trees.feature >= 0).sum() and counts["x1"] > 0 and "empty" not in counts
+
+
+def test_missing_values_get_the_side_that_suits_them(planted, binned):
+    (fitted,) = binned.fit([Fit(30)], PARAMS)
+    means = boosting.positive_probability(fitted.trees, planted.where("x1 < 0.5"), NAMES, "k", "p").join(planted, "k").groupBy(F.isnull("x2").alias("gone")).agg(F.avg("p").alias("p"))
+    found = {r["gone"]: r["p"] for r in means.collect()}
+    assert found[True] > 0.6 and found[False] < 0.3
+
+
+def test_leaf_of_one_round_equals_the_formula(spark):
+    rows = spark.createDataFrame([(float(i >= 6), i, 0, [float(i)]) for i in range(10)], "label double, draw long, valid long, features array<float>")
+    params = BoostParams(max_depth=1, subsample=1.0, feature_subset=1.0, max_bins=10, step_size=1.0)
+    edges = boosting.training_edges(rows, 1, params)
+    (fitted,) = BinnedRows(boosting.bin_rows(rows, edges), edges).fit([Fit(1)], params)
+    # Every row has a gradient of 0.5 and a second derivative of 0.25.
+    assert fitted.trees.cut[0, 0] == 5.0
+    assert fitted.trees.value[0].tolist() == pytest.approx([-1 / 3.5, -3 / 2.5, 2 / 2.0], abs=1e-5)
+
+
+def test_quantiles_equal_a_sort(spark):
+    rng = np.random.default_rng(3)
+    columns = [rng.normal(size=500), np.where(rng.random(500) < 0.4, np.nan, rng.integers(-3, 3, 500)), np.full(500, np.nan), np.append(np.zeros(499), 1e30), -np.exp(20 * rng.normal(size=500)), np.full(500, -0.0)]
+    values = np.stack(columns, axis=1).astype(np.float32)
+    rows = spark.createDataFrame([(v.tolist(),) for v in values], "features array<float>").repartition(4)
+    for own, found in zip(values.T, exact_quantiles(rows, values.shape[1], 10), strict=True):
+        own = np.sort(own[~np.isnan(own)])
+        assert found.tolist() == sorted({float(own[-(-k * len(own) // 10) - 1]) for k in range(1, 10)} if len(own) else set())
