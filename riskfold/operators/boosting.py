@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.metrics import exact_auc
-from riskfold.operators.quantiles import exact_quantiles, feature_rows, feature_values
+from riskfold.operators.quantiles import exact_quantiles, feature_values
 
 #: Binned rows up to this size are trained on by one task for each model.
 ALONE_BYTES = 16 << 20
@@ -407,8 +407,8 @@ def read_nodes(nodes: DataFrame, features: Sequence[str]) -> Trees:
     return trees
 
 
-def positive_probability(trees: Trees, df: DataFrame, features: Sequence[str], key: str, out_col: str) -> DataFrame:
-    """(key, out_col): the model's probability of label 1 for each row of a feature table."""
+def positive_probability(trees: Trees, rows: DataFrame, key: str, out_col: str) -> DataFrame:
+    """(key, out_col): the model's probability of label 1 for each row, from its ``features``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -418,8 +418,7 @@ def positive_probability(trees: Trees, df: DataFrame, features: Sequence[str], k
                 total += step
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(1 / (1 + np.exp(-total)))], names=[key, out_col])
 
-    rows = feature_rows(df, [key], features)
-    return rows.mapInArrow(score, f"{key} {rows.schema[key].dataType.simpleString()}, {out_col} double")
+    return rows.select(key, "features").mapInArrow(score, f"{key} {rows.schema[key].dataType.simpleString()}, {out_col} double")
 
 
 def split_counts(nodes: DataFrame) -> DataFrame:

@@ -72,25 +72,38 @@ def _unseen_guard(c: str, code) -> "F.Column":
     ).otherwise(F.lit(True))
 
 
+def stored_dictionary(dictionary: DataFrame) -> DataFrame:
+    """The dictionary as a table in the shared folder, so that it is fitted once however many columns are coded."""
+    path = shared_dir(dictionary.sparkSession, "dictionaries", uuid.uuid4().hex)
+    dictionary.write.parquet(path)
+    return dictionary.sparkSession.read.parquet(path)
+
+
 def label_encode(
-    train: DataFrame, other: DataFrame, columns: Sequence[str], missing_text: str = "nan"
+    train: DataFrame, other: DataFrame, columns: Sequence[str], missing_text: str = "nan", unseen_error: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Code string columns with a dictionary fitted on ``train`` only.
 
     NULL is first replaced by ``missing_text``; codes are positions among the
-    train values in binary order. A value of ``other`` unseen in train fails
-    the job with the column's name. Returns (train coded, other coded, dictionary).
+    train values in binary order. A value of ``other`` unseen in train gets NULL, or fails
+    the job with the column's name when ``unseen_error`` is set. Returns (train coded, other coded, dictionary).
     """
     filled_train = train.fillna(missing_text, subset=list(columns))
     filled_other = other.fillna(missing_text, subset=list(columns))
-    dictionary = fit_ordinal_dictionary(filled_train, columns)
+    dictionary = stored_dictionary(fit_ordinal_dictionary(filled_train, columns))
     return (
         apply_dictionary(filled_train, dictionary, columns, null_safe=False),
-        apply_dictionary(filled_other, dictionary, columns, null_safe=False, unseen_error=True),
+        apply_dictionary(filled_other, dictionary, columns, null_safe=False, unseen_error=unseen_error),
         dictionary,
     )
 
 
+def unseen_values(other: DataFrame, dictionary: DataFrame, columns: Sequence[str], missing_text: str = "nan") -> DataFrame:
+    """(column_name, value, rows): the values of ``other`` that the dictionary lacks, and how many rows have them."""
+    values = to_long(other.fillna(missing_text, subset=list(columns)), [], columns).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    return values.join(dictionary, ["column_name", "value"], "left_anti")
+
+
 def category_target_rates(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """(column_name, value, n_applicants, n_defaults, default_rate), NULL a value of its own."""
     long = to_long(df, [], columns, extra=[label])

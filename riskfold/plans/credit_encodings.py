@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,13 +14,19 @@ from riskfold.operators.encoders import (
     fit_ordinal_dictionary,
     label_encode,
     oof_target_encode,
+    stored_dictionary,
+    unseen_values,
 )
 from riskfold.operators.metrics import binned_auc_of_columns, exact_auc_of_columns
 from riskfold.operators.splits import holdout_split, stratified_folds
 from riskfold.plans.credit_features import CATEGORY_COLUMNS, KEY, LABEL, applicants
 from riskfold.sources.tables import CreditTables, load_credit_tables
 
+log = logging.getLogger(__name__)
+
 EXT_SOURCES = ("EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3")
+#: Unseen values that are logged; the report itself has all.
+MOST_LOGGED = 1000
 N_FOLDS = 7
 FOLD_SEED = 1337
 HOLDOUT_SEED = 42
@@ -30,13 +38,18 @@ def category_dictionary(t: CreditTables) -> DataFrame:
     return fit_ordinal_dictionary(applicants(t), CATEGORY_COLUMNS)
 
 
+def saved_category_dictionary(t: CreditTables) -> DataFrame:
+    """The same dictionary, fitted once and read back wherever a column is coded."""
+    return stored_dictionary(category_dictionary(t))
+
+
 def applicant_categories(t: CreditTables, dictionary: DataFrame | None = None) -> DataFrame:
     """The eight category columns as codes from the shared dictionary.
 
     With a saved ``dictionary``, values it does not know give NULL.
     """
     if dictionary is None:
-        dictionary = category_dictionary(t)
+        dictionary = saved_category_dictionary(t)
     coded = apply_dictionary(applicants(t).select(KEY, *CATEGORY_COLUMNS), dictionary, CATEGORY_COLUMNS)
     return coded.select(KEY, *CATEGORY_COLUMNS)
 
@@ -46,7 +59,10 @@ def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
 
 
 def label_encode_application(t: CreditTables) -> DataFrame:
-    """Every string column coded by a dictionary fitted on train applicants and applied to test."""
+    """Every string column coded by a dictionary fitted on train applicants and applied to test.
+
+    Test values that no training applicant has get NULL; ``label_encode_report`` lists them.
+    """
     cols = string_columns(t.application_train)
     train, test, _ = label_encode(t.application_train, t.application_test, cols)
     return train.select(KEY, F.lit("train").alias("split"), *cols).unionByName(
@@ -54,6 +70,13 @@ def label_encode_application(t: CreditTables) -> DataFrame:
     )
 
 
+def label_encode_report(t: CreditTables) -> DataFrame:
+    """(column_name, value, rows): test values that no training applicant has, with the number of applicants concerned."""
+    cols = string_columns(t.application_train)
+    dictionary = fit_ordinal_dictionary(t.application_train.fillna("nan", subset=cols), cols)
+    return unseen_values(t.application_test, dictionary, cols)
+
+
 def application_folds(t: CreditTables, n_folds: int = N_FOLDS, seed: int = FOLD_SEED) -> DataFrame:
     """(SK_ID_CURR, TARGET, fold) for labelled applicants."""
     return stratified_folds(t.application_train.select(KEY, LABEL), KEY, LABEL, n_folds, seed).select(
@@ -114,7 +137,16 @@ def _query(fn):
 
 category_dictionary_query = _query(category_dictionary)
 applicant_categories_query = _query(applicant_categories)
-label_encode_application_query = _query(label_encode_application)
+
+
+def label_encode_application_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """String columns coded by the training applicants' values; test values that those lack are logged with their columns."""
+    t = load_credit_tables(spark, base_dir)
+    for row in label_encode_report(t).orderBy("column_name", "value").limit(MOST_LOGGED).collect():
+        log.warning("%s has the value %r in %d test rows and in no training row", *row)
+    return label_encode_application(t)
+
+
 stratified_folds_query = _query(application_folds)
 holdout_split_query = _query(application_holdout)
 ext_source_auc_query = _query(ext_source_auc)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskfold.operators.encoders import apply_dictionary
 from riskfold.operators.scaling import min_max_scale, robust_scale, standard_scale
 from riskfold.plans import credit_features as cf
-from riskfold.plans.credit_encodings import category_dictionary
+from riskfold.plans.credit_encodings import saved_category_dictionary
 from riskfold.session import ensure_checkpoint_dir
 from riskfold.sources.tables import CreditTables, load_credit_tables
 
@@ -62,7 +62,7 @@ def labelled_applicants(t: CreditTables) -> DataFrame:
 def application_features(t: CreditTables, dictionary: DataFrame | None = None) -> DataFrame:
     """The six application blocks in one projection: SK_ID_CURR, split, TARGET, features."""
     if dictionary is None:
-        dictionary = category_dictionary(t)
+        dictionary = saved_category_dictionary(t)
     projected = labelled_applicants(t).select(
         KEY,
         "split",

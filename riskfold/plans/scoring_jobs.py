@@ -7,17 +7,14 @@ Two jobs share one flow and differ in their features and model settings:
 - the baseline job uses the application columns only, strings label-encoded
   on the training applicants (learning rate 0.1, feature sample 0.5).
 
-Flow: the training rows are written once as a table (so the nine fits never
-recompute the features); a holdout fit (80/20, seed 42, up to 4096 rounds)
-and seven stratified fold fits (seed 1337, up to 3000 rounds) run
-concurrently, each stopping after 50 rounds without a higher validation AUC;
-the final model is refit on every labelled applicant for
-floor(1.1 x mean best round) rounds and scores the test applicants;
-split-count importances and CSV reports follow.
-
-All results are stored under the session's shared checkpoint folder, in a
-folder named by the job, its settings and a fingerprint of the input tables.
-A completed folder is reused by every query that reads the job's results.
+Flow: the training rows are written once as a table and binned; a holdout fit (80/20, seed 42, up to 4096
+rounds) and seven stratified fold fits (seed 1337, up to 3000 rounds) are trained together, each stopping after 50
+rounds without a higher validation AUC; the final model is refit on every labelled applicant for
+floor(1.1 x mean best round) rounds and scores the test applicants; split-count importances and CSV reports follow.
+
+All results are stored under the session's shared checkpoint folder, in a folder named by the job, its settings
+and a fingerprint of the input tables. Each run writes to a folder of its own there and marks it when it is
+complete. Queries read the first complete run, so runs that start at the same time don't disturb each other.
 """
 
 from __future__ import annotations
@@ -25,36 +22,38 @@ from __future__ import annotations
 import datetime as _dt
 import math
 import threading
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.boosting import (
+    BinnedRows,
     BoostParams,
-    fit_rounds,
-    fit_with_early_stopping,
-    leaf_values,
+    Fit,
+    Trees,
+    bin_rows,
+    held_out_bits,
+    node_table,
     positive_probability,
-    round_margins,
-    sized_for_training,
+    read_nodes,
     split_counts,
-    training_frame,
-    tree_nodes,
+    training_edges,
 )
+from riskfold.operators.quantiles import feature_rows
 from riskfold.operators.splits import holdout_split, stratified_folds
 from riskfold.plans.credit_encodings import category_dictionary, string_columns
 from riskfold.plans.feature_matrix import FEATURES, feature_matrix_wide, features_for_keys
 from riskfold.session import shared_dir
-from riskfold.sources.store import is_complete, mark_complete, paths_fingerprint, read_marker
+from riskfold.sources.store import first_complete, mark_complete, paths_fingerprint
 from riskfold.sources.ingest import read_declared
 from riskfold.sources.schemas import CREDIT_SCHEMAS
 from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
-JOB_VERSION = "3"
+JOB_VERSION = "4"
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,7 @@ def baseline_job_features(t: CreditTables, dictionary: DataFrame | None = None)
     from riskfold.operators.encoders import label_encode
 
     cols = string_columns(t.application_train)
-    train, test, _ = label_encode(t.application_train, t.application_test, cols)
+    train, test, _ = label_encode(t.application_train, t.application_test, cols, unseen_error=True)
     features = [c for c in t.application_train.columns if c not in (KEY, LABEL)]
     rows = train.withColumn("split", F.lit("train")).unionByName(
         test.withColumn("split", F.lit("test")).withColumn(LABEL, F.lit(None).cast("int"))
@@ -124,8 +123,13 @@ class JobResult:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{name}")
 
-    def model(self) -> GBTClassificationModel:
-        return GBTClassificationModel.load(f"{self.folder}/final_model")
+    def model(self, spark: SparkSession) -> Trees:
+        return read_nodes(self.table(spark, "final_model"), self.features)
+
+    def training(self, spark: SparkSession) -> BinnedRows:
+        """The binned training rows; bit 0 of ``valid`` marks the holdout, the next bits mark the folds."""
+        edges = {r["feature"]: np.array(r["edges"], np.float32) for r in self.table(spark, "bin_edges").collect()}
+        return BinnedRows(self.table(spark, "binned"), [edges[f] for f in self.features])
 
 
 def job_folder(spark: SparkSession, base_dir: str, spec: JobSpec) -> str:
@@ -157,98 +161,66 @@ def run_job(spark: SparkSession, base_dir: str, spec: JobSpec) -> JobResult:
         t = t.replace(**declared)
     folder = job_folder(spark, base_dir, spec)
     with _folder_lock(folder):
-        if is_complete(spark, folder):
-            info = read_marker(spark, folder)
-            return JobResult(folder, info["features"], info)
-        return _run_job(spark, t, spec, folder)
+        done = first_complete(spark, folder)
+        if done is None:
+            _run_job(spark, t, spec, f"{folder}/{uuid.uuid4().hex}")
+            done = first_complete(spark, folder)
+        return JobResult(done["folder"], done["features"], done)
 
 
 def _labelled_rows(wide: DataFrame, spec: JobSpec, features: list[str]) -> DataFrame:
+    """The training table: key, label, fold, holdout, the row's draws, the models that hold it out, and its features."""
     train = wide.where(F.col("split") == "train")
     folds = stratified_folds(train.select(KEY, LABEL), KEY, LABEL, spec.n_folds, spec.fold_seed).select(KEY, "fold")
-    holdout = holdout_split(train.select(KEY), KEY, spec.holdout_share, spec.holdout_seed, "holdout").select(
-        KEY, "holdout"
-    )
-    return training_frame(
-        train.join(folds, KEY).join(holdout, KEY), features, KEY, LABEL, extra=["fold", "holdout"]
-    )
+    holdout = holdout_split(train.select(KEY), KEY, spec.holdout_share, spec.holdout_seed, "holdout").select(KEY, "holdout")
+    groups = [F.col("holdout") == "holdout", *(F.col("fold") == f for f in range(spec.n_folds))]
+    keep = [KEY, F.col(LABEL).cast("double").alias("label"), "fold", "holdout", F.xxhash64(KEY).alias("draw"), held_out_bits(*groups).alias("valid")]
+    return feature_rows(train.join(folds, KEY).join(holdout, KEY), keep, features)
 
 
-def _run_job(spark: SparkSession, t: CreditTables, spec: JobSpec, folder: str) -> JobResult:
+def _run_job(spark: SparkSession, t: CreditTables, spec: JobSpec, folder: str) -> None:
     started = _dt.datetime.now(_dt.timezone.utc)
-    dictionary = None
-    if spec.name == "full":
-        category_dictionary(t).write.mode("overwrite").parquet(f"{folder}/dictionary")
-        dictionary = spark.read.parquet(f"{folder}/dictionary")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    dictionary = stored("dictionary", category_dictionary(t)) if spec.name == "full" else None
     wide, features = _FEATURES_OF[spec.name](t, dictionary)
-    _labelled_rows(wide, spec, features).write.mode("overwrite").parquet(f"{folder}/training")
-    training_frame(wide.where(F.col("split") == "test"), features, KEY, None).write.mode("overwrite").parquet(
-        f"{folder}/scoring"
-    )
-    labelled = spark.read.parquet(f"{folder}/training")
-    n_labelled = labelled.count()
-    labelled = sized_for_training(labelled, n_labelled, KEY).cache()
-    scratch = f"{folder}/scratch"
-
-    def holdout_fit():
-        fit = labelled.where(F.col("holdout") == "fit")
-        valid = labelled.where(F.col("holdout") == "holdout")
-        res = fit_with_early_stopping(
-            spark, fit, valid, spec.params, KEY, scratch, spec.holdout_max_rounds, spec.patience
-        )
-        return res, fit.count(), valid.count()
-
-    def fold_fit(f: int):
-        fit = labelled.where(F.col("fold") != f)
-        valid = labelled.where(F.col("fold") == f)
-        res = fit_with_early_stopping(spark, fit, valid, spec.params, KEY, scratch, spec.max_rounds, spec.patience)
-        leaves = leaf_values(tree_nodes(spark, res.model, scratch), res.model.treeWeights)
-        oof = (
-            round_margins(res.model, valid, leaves, KEY, keep=["fold"], from_round=res.best_round)
-            .where(F.col("round") == res.best_round)
-            .select(KEY, (F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * F.col("margin")))).alias("oof_score"))
-        )
-        oof.write.mode("overwrite").parquet(f"{folder}/oof/fold={f}")
-        return f, res
-
-    with ThreadPoolExecutor(max_workers=spec.n_folds + 1) as pool:
-        holdout_future = pool.submit(holdout_fit)
-        fold_results = sorted(pool.map(fold_fit, range(spec.n_folds)), key=lambda x: x[0])
-        holdout_res, n_fit, n_holdout = holdout_future.result()
-
-    spark.createDataFrame(
-        [(holdout_res.best_round, holdout_res.best_auc, n_fit, n_holdout, holdout_res.rounds_trained)],
+    wide = stored("features", wide)
+    labelled = stored("training", _labelled_rows(wide, spec, features))
+    edges = training_edges(labelled, len(features), spec.params)
+    stored("bin_edges", spark.createDataFrame([(f, e.tolist()) for f, e in zip(features, edges, strict=True)], "feature string, edges array<float>"))
+    rows = BinnedRows(stored("binned", bin_rows(labelled, edges)), edges)
+
+    fits = [Fit(spec.holdout_max_rounds, 0, spec.patience), *(Fit(spec.max_rounds, f + 1, spec.patience) for f in range(spec.n_folds))]
+    holdout, *folds = rows.fit(fits, spec.params)
+    sizes = {r["holdout"]: r["count"] for r in labelled.groupBy("holdout").count().collect()}
+    stored("holdout", spark.createDataFrame(
+        [(holdout.best_round, holdout.best_auc, sizes.get("fit", 0), sizes.get("holdout", 0), len(holdout.trees))],
         "best_round int, auc double, n_fit bigint, n_holdout bigint, rounds_trained int",
-    ).write.mode("overwrite").parquet(f"{folder}/holdout")
-    spark.createDataFrame(holdout_res.curve, "round int, auc double").write.mode("overwrite").parquet(
-        f"{folder}/holdout_curve"
-    )
-    spark.createDataFrame(
-        [(f, r.best_round, r.best_auc) for f, r in fold_results], "fold int, best_round int, auc double"
-    ).write.mode("overwrite").parquet(f"{folder}/cv")
-
-    summary = cross_validation_summary_of(spark.read.parquet(f"{folder}/cv"), spec.final_round_factor)
-    summary.write.mode("overwrite").parquet(f"{folder}/cv_summary")
-    final_rounds = max(1, int(spark.read.parquet(f"{folder}/cv_summary").first()["final_rounds"]))
-
-    model = fit_rounds(labelled, spec.params, final_rounds)
-    model.write().overwrite().save(f"{folder}/final_model")
-    scoring = spark.read.parquet(f"{folder}/scoring")
-    positive_probability(model, scoring, [KEY], LABEL).write.mode("overwrite").parquet(f"{folder}/predictions")
-    split_counts(tree_nodes(spark, model, scratch), features).write.mode("overwrite").parquet(f"{folder}/importance")
-
-    holdout_auc = holdout_res.best_auc
-    _write_reports(spark, folder, started, holdout_auc, spec.top_k)
-    labelled.unpersist()
+    ))
+    stored("holdout_curve", spark.createDataFrame(list(enumerate(holdout.curve, 1)), "round int, auc double"))
+    for f, fitted in enumerate(folds):
+        own = labelled.where(F.col("fold") == f)
+        positive_probability(fitted.trees[: fitted.best_round], own, KEY, "oof_score").write.parquet(f"{folder}/oof/fold={f}")
+    cv = stored("cv", spark.createDataFrame([(f, r.best_round, r.best_auc) for f, r in enumerate(folds)], "fold int, best_round int, auc double"))
+    final_rounds = max(1, int(stored("cv_summary", cross_validation_summary_of(cv, spec.final_round_factor)).first()["final_rounds"]))
+
+    (final,) = rows.fit([Fit(final_rounds)], spec.params)
+    nodes = stored("final_model", node_table(spark, final.trees, features))
+    stored("predictions", score_applicants(final.trees, wide.where(F.col("split") == "test"), features))
+    stored("importance", split_counts(nodes))
+    _write_reports(spark, folder, started, holdout.best_auc, spec.top_k)
     info = {
+        "folder": folder,
         "features": features,
         "final_rounds": final_rounds,
-        "holdout_auc": holdout_auc,
+        "holdout_auc": holdout.best_auc,
         "started": started.isoformat(),
         "job": spec.name,
     }
     mark_complete(spark, folder, info)
-    return JobResult(folder, features, info)
 
 
 def cross_validation_summary_of(cv: DataFrame, factor: float = 1.1) -> DataFrame:
@@ -342,31 +314,22 @@ def top_feature_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boosted_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The final model, fitted on all labelled applicants: one row per tree with its weight and size."""
-    res = run_job(spark, base_dir, FULL_JOB)
-    model = res.model()
-    nodes = tree_nodes(spark, model, f"{res.folder}/scratch")
-    weights = F.array(*[F.lit(float(w)) for w in model.treeWeights])
-    return nodes.groupBy("tree").agg(
-        F.count(F.lit(1)).alias("n_nodes"), F.count_if(~F.col("is_leaf")).alias("n_splits")
-    ).select(
-        (F.col("tree") + 1).cast("int").alias("round"),
-        F.element_at(weights, F.col("tree") + 1).alias("tree_weight"),
-        "n_nodes",
-        "n_splits",
-    )
+    """The final model, fitted on all labelled applicants: one row per tree with its size and the largest step of a leaf."""
+    nodes = run_job(spark, base_dir, FULL_JOB).table(spark, "final_model")
+    splits = F.count_if(F.col("feature").isNotNull())
+    return nodes.groupBy("round").agg(F.count("*").alias("n_nodes"), splits.alias("n_splits"), F.max(F.abs("value")).alias("largest_step"))
 
 
-def score_applicants(model: GBTClassificationModel, wide: DataFrame, features: list[str]) -> DataFrame:
+def score_applicants(model: Trees, wide: DataFrame, features: list[str]) -> DataFrame:
     """(SK_ID_CURR, TARGET probability) for every row of a feature table."""
-    return positive_probability(model, training_frame(wide, features, KEY, None), [KEY], LABEL)
+    return positive_probability(model, feature_rows(wide, [KEY], features), KEY, LABEL)
 
 
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the test applicants' current features with the saved final model and dictionary."""
     res = run_job(spark, base_dir, FULL_JOB)
     wide = feature_matrix_wide(load_credit_tables(spark, base_dir), res.table(spark, "dictionary"))
-    return score_applicants(res.model(), wide.where(F.col("split") == "test"), res.features)
+    return score_applicants(res.model(spark), wide.where(F.col("split") == "test"), res.features)
 
 
 def stream_features(spark: SparkSession, base_dir: str, job: JobResult, new_applicants: DataFrame) -> DataFrame:

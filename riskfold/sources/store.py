@@ -77,3 +77,12 @@ def mark_complete(spark: SparkSession, folder: str, info: dict | None = None) ->
 def read_marker(spark: SparkSession, folder: str) -> dict:
     row = spark.read.json(f"{folder.rstrip('/')}/{_MARKER}").first()
     return json.loads(row["info"]) if row is not None else {}
+
+
+def first_complete(spark: SparkSession, folder: str) -> dict | None:
+    """The marker of the run in a subfolder of ``folder`` that is complete and started first, or None."""
+    try:
+        markers = [json.loads(r["info"]) for r in spark.read.json(f"{folder.rstrip('/')}/*/{_MARKER}").collect()]
+    except AnalysisException:
+        return None
+    return min(markers, key=lambda m: (m["started"], m["folder"]), default=None)

@@ -58,7 +58,7 @@ def test_early_stopping_and_scores(spark, planted, binned):
     assert len(fitted.trees) == len(fitted.curve) == min(fitted.best_round + 20, 400)
     nodes = boosting.node_table(spark, fitted.trees[: fitted.best_round], NAMES)
     trees = boosting.read_nodes(nodes, NAMES)
-    scores = boosting.positive_probability(trees, planted, NAMES, "k", "p").join(planted.where("k % 5 = 0"), "k")
+    scores = boosting.positive_probability(trees, feature_rows(planted, ["k"], NAMES), "k", "p").join(planted.where("k % 5 = 0"), "k")
     assert exact_auc(scores.withColumn("g", F.lit(1)), ["g"], "p", "y").first()["auc"] == pytest.approx(fitted.best_auc, abs=1e-9)
     counts = {r["feature"]: r["importance"] for r in boosting.split_counts(nodes).collect()}
     assert sum(counts.values()) == (trees.feature >= 0).sum() and counts["x1"] > 0 and "empty" not in counts
@@ -66,7 +66,7 @@ def test_early_stopping_and_scores(spark, planted, binned):
 
 def test_missing_values_get_the_side_that_suits_them(planted, binned):
     (fitted,) = binned.fit([Fit(30)], PARAMS)
-    means = boosting.positive_probability(fitted.trees, planted.where("x1 < 0.5"), NAMES, "k", "p").join(planted, "k").groupBy(F.isnull("x2").alias("gone")).agg(F.avg("p").alias("p"))
+    means = boosting.positive_probability(fitted.trees, feature_rows(planted.where("x1 < 0.5"), ["k"], NAMES), "k", "p").join(planted, "k").groupBy(F.isnull("x2").alias("gone")).agg(F.avg("p").alias("p"))
     found = {r["gone"]: r["p"] for r in means.collect()}
     assert found[True] > 0.6 and found[False] < 0.3
 

@@ -87,14 +87,14 @@ def test_oof_encoding_never_sees_own_fold(spark):
             assert got2[k] == got[k]
 
 
-def test_label_encode_fails_on_unseen_value_even_for_counts(spark):
-    from riskfold.operators.encoders import label_encode
+def test_label_encode_gives_unseen_values_null_reports_them_or_fails(spark):
+    from riskfold.operators.encoders import label_encode, unseen_values
 
     train = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "k long, c string")
-    ok = spark.createDataFrame([(4, "b"), (5, None)], "k long, c string")
-    coded_train, coded_ok, _ = label_encode(train, ok, ["c"])
-    assert {r["k"]: r["c"] for r in coded_ok.collect()} == {4: 1, 5: 2}  # 'a' < 'b' < 'nan'
-    unseen = spark.createDataFrame([(6, "zz")], "k long, c string")
-    _, coded_bad, _ = label_encode(train, unseen, ["c"])
+    other = spark.createDataFrame([(4, "b"), (5, None), (6, "zz"), (7, "zz"), (8, "B")], "k long, c string")
+    _, coded, dictionary = label_encode(train, other, ["c"])
+    assert {r["k"]: r["c"] for r in coded.collect()} == {4: 1, 5: 2, 6: None, 7: None, 8: None}  # 'a' < 'b' < 'nan'
+    assert sorted(map(tuple, unseen_values(other, dictionary, ["c"]).collect())) == [("c", "B", 1), ("c", "zz", 2)]
+    _, strict, _ = label_encode(train, other, ["c"], unseen_error=True)
     with pytest.raises(Exception, match="in column c"):
-        coded_bad.count()
+        strict.count()
