@@ -25,6 +25,16 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
 
+def term_counts(docs: DataFrame, id_col: str, text_col: str, stop_words: list[str] | None = None) -> DataFrame:
+    """(id, term, tf): how often each document has each term."""
+    stop = stop_words if stop_words is not None else StopWordsRemover.loadDefaultStopWords("english")
+    tokens = docs.select(
+        F.col(id_col),
+        F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0)).alias("term"),
+    ).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop))
+    return tokens.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
 def tfidf_long(
     docs: DataFrame,
     id_col: str,
@@ -34,12 +44,7 @@ def tfidf_long(
     stop_words: list[str] | None = None,
 ) -> DataFrame:
     """(id, term, term_index, tfidf) for every kept term of every document."""
-    stop = stop_words if stop_words is not None else StopWordsRemover.loadDefaultStopWords("english")
-    tokens = docs.select(
-        F.col(id_col),
-        F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0)).alias("term"),
-    ).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop))
-    tf = tokens.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    tf = term_counts(docs, id_col, text_col, stop_words)
     term_stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("corpus_count"))
     vocab = (
         term_stats.where(F.col("df") >= min_df)
