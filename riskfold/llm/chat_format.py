@@ -85,7 +85,8 @@ def parse_formatted(formatted: Column, template: dict = TEMPLATE) -> Column:
     whole = F.filter(F.split(formatted, end.replace("|", r"\|"), -1), lambda turn: turn != "")
 
     def turn(text: Column) -> Column:
-        middle = F.locate("|>", text)
+        # From the first character of the role, which may itself begin with ">".
+        middle = F.locate("|>", text, 3)
         return F.struct(
             unescape(F.substring(text, F.lit(3), middle - 3)).alias("role"),
             unescape(F.substring(text, middle + 2, F.length(text))).alias("text"),

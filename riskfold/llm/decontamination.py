@@ -27,6 +27,8 @@ WINDOW_WORDS = 13
 LEAST_WORDS = 5
 #: Benchmark text that one scan of the documents is compared with.
 BLOCK_BYTES = 32 << 20
+#: Words that repeat with up to this period count as a repetition.
+LONGEST_REPEAT = 4
 _FILTER_BITS = 22
 _CELLS = 1 << 21
 
@@ -49,6 +51,21 @@ def _within(bounds: np.ndarray, positions: np.ndarray, span: int) -> tuple[np.nd
     return text, positions + span <= bounds[text + 1]
 
 
+def _inside_runs(seeds: np.ndarray, positions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which positions lie inside a repetition of one to LONGEST_REPEAT words. Seeds from ``low`` to ``high`` belong to the same text.
+
+    Where both a text and an item repeat some words, laying the ends of the repetitions over each other finds every window
+    that agrees, so the seeds between them needn't be compared.
+    """
+    inside = np.zeros(len(positions), bool)
+    for step in range(1, LONGEST_REPEAT + 1):
+        before, after = positions - step, positions + step
+        held = (before >= low) & (after < high)
+        same = (seeds[np.maximum(before, 0)] == seeds[positions]) & (seeds[np.minimum(after, len(seeds) - 1)] == seeds[positions])
+        inside |= held & same
+    return inside
+
+
 class SeedIndex:
     """The seed hashes of a block of benchmark items, sorted, with a bit table that rules out most others."""
 
@@ -63,6 +80,7 @@ class SeedIndex:
             if not fits.any():
                 continue
             places = np.flatnonzero(fits)
+            places = places if whole else places[~_inside_runs(seeds, places, self.bounds[item[places]], self.bounds[item[places] + 1] - len(mask) + 1)]
             places = places[np.argsort(seeds[places], kind="stable")]
             present = np.zeros(1 << _FILTER_BITS, bool)
             present[seeds[places] >> np.uint64(64 - _FILTER_BITS)] = True
@@ -79,6 +97,9 @@ class SeedIndex:
             at = np.flatnonzero(present[seeds >> np.uint64(64 - _FILTER_BITS)])
             text, fits = _within(words.bounds, at, len(mask))
             at, text = at[fits], text[fits]
+            if not whole:
+                ends = ~_inside_runs(seeds, at, words.bounds[text], words.bounds[text + 1] - len(mask) + 1)
+                at, text = at[ends], text[ends]
             low, high = np.searchsorted(keys, seeds[at]), np.searchsorted(keys, seeds[at], side="right")
             if whole:
                 hits = np.flatnonzero(high > low)
