@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.bpe import encode_documents
-from riskfold.llm.decontamination import benchmark_overlaps
+from riskfold.llm.decontamination import LEAST_WORDS, benchmark_overlaps
 from riskfold.llm.near_duplicates import near_duplicates
 from riskfold.llm.personal_data import redact_personal_data
 from riskfold.llm.quality import fit_quality, keep_good
 from riskfold.session import shared_dir
 from riskfold.sources.tables import table_path
 
+#: Column for the rows' keys within a stage.
+ROW = "_row_key"
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that a model of the labelled ones takes for junk."""
@@ -27,15 +30,35 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return keep_good(docs, fit_quality(docs, labels))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, which also tells apart rows with one doc_id, or none. Only equal rows share a key."""
+    return docs.withColumn(ROW, F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, and one of rows with equal doc_id and text."""
+    rows = keyed(docs)
+    copies = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias(ROW))
+    repeated = rows.groupBy(ROW).count().where("count > 1").select(ROW)
+    kept = rows.join(copies.distinct(), ROW, "left_anti")
+    once = kept.join(repeated, ROW, "left_anti").unionByName(kept.join(repeated, ROW, "left_semi").dropDuplicates([ROW]))
+    return once.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that hold passages of the benchmark."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents that hold passages of the benchmark.
+
+    An item of few words, such as "yes", stands in many documents by chance. It counts only if it makes up at
+    least half of the document.
+    """
+    benchmark, rows = spark.read.parquet(table_path(data_dir, "benchmark")), keyed(docs)
+    found = benchmark_overlaps(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    items = benchmark.groupBy("item_id").agg(F.max(F.length("text")).alias("item_chars"))
+    found = found.join(items, found["item_id"].eqNullSafe(items["item_id"]))
+    leaks = found.groupBy(F.col("doc_id").alias(ROW)).agg(F.max("item_words").alias(f"{ROW}_words"), F.max("item_chars").alias(f"{ROW}_chars"))
+    joined = rows.join(leaks, ROW, "left")
+    by_chance = (F.col(f"{ROW}_words") < LEAST_WORDS) & (F.length("text") > 2 * F.col(f"{ROW}_chars"))
+    return joined.where(F.isnull(f"{ROW}_words") | by_chance).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
