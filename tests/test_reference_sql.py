@@ -7,6 +7,7 @@ from riskfold.plans import credit_features as cf
 from riskfold.plans import data_checks as dc
 from riskfold.plans import feature_matrix as fm
 from riskfold.plans import feature_store_jobs as store
+from riskfold.plans import loan_ledgers as ledgers
 from riskfold.plans import monthly_credit_history as months
 from riskfold.plans import pipeline as pl
 from riskfold.streaming import jobs as streams
@@ -54,6 +55,8 @@ QUERIES = {
     "raw_table_ingest": store.raw_table_ingest,
     "repayment_statistics": streams.repayment_behaviour_stream,
     "overdue_credit_step": pl.sql_feature_step_query,
+    "instalment_ledger": ledgers.instalment_ledger_query,
+    "earlier_loan_training_set": ledgers.earlier_loan_training_set_query,
 }
 
 # Queries whose result is, by definition, that of another query's reference SQL.
