@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.operators.ranking import exclusive_running_sum, first_char_bucket
+from riskfold.operators.ranking import even_bucket, exclusive_running_sum
 from riskfold.session import shared_dir
 
 
@@ -32,9 +32,8 @@ def fit_ordinal_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     distinct = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value"
     ).distinct()
-    distinct = distinct.withColumn("_bucket", first_char_bucket("value"))
     ranked = exclusive_running_sum(
-        distinct, ["column_name"], "_bucket", [F.col("value").asc_nulls_first()], F.lit(1), "_pos"
+        even_bucket(distinct, ["column_name"], "value", "_bucket"), ["column_name"], "_bucket", [F.col("value").asc_nulls_first()], F.lit(1), "_pos"
     )
     return ranked.select("column_name", "value", F.col("_pos").cast("int").alias("code"))
 

@@ -6,7 +6,7 @@ and negative counts p and n; then
     AUC = sum(p * (negatives with a lower score + n / 2)) / (P * N)
 
 and NULL when a class is absent. The "negatives with a lower score" is a
-running sum in score order, computed with value-range buckets
+running sum in score order, computed with evenly filled buckets
 (``exclusive_running_sum``) so one large group is still spread over tasks.
 """
 
@@ -18,9 +18,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.operators.ranking import exclusive_running_sum, linear_bucket
-
-_AUC_BUCKETS = 1024
+from riskfold.operators.ranking import even_bucket, exclusive_running_sum
 
 
 def exact_auc(
@@ -33,10 +31,7 @@ def exact_auc(
         F.count_if(F.col(label) == positive).alias("_p"),
         F.count_if(F.col(label) != positive).alias("_n"),
     )
-    ranges = counts.groupBy(*group_cols).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    bucketed = counts.join(ranges, on=group_cols, how="inner").withColumn(
-        "_bucket", linear_bucket(score, F.col("_lo"), F.col("_hi"), _AUC_BUCKETS)
-    )
+    bucketed = even_bucket(counts, group_cols, score, "_bucket")
     below = exclusive_running_sum(bucketed, group_cols, "_bucket", [score], "_n", "_neg_below")
     return _auc_from_counts(below, group_cols)
 

@@ -11,8 +11,7 @@ bucket whose order agrees with the sort order:
 3. the offset is joined back and added.
 
 Any bucket function that is monotone in the order works: a prefix of a hash
-for seeded shuffles, the first character for text, a linear cut of the
-value range for numbers.
+for seeded shuffles, or ``even_bucket`` for numbers and text.
 """
 
 from __future__ import annotations
@@ -22,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Into how many buckets ``even_bucket`` cuts a large group.
+EVEN_BUCKETS = 64
+
 
 def exclusive_running_sum(
     df: DataFrame,
@@ -56,25 +58,16 @@ def exclusive_running_sum(
     )
 
 
-def first_char_bucket(c: Column | str) -> Column:
-    """Order-consistent bucket of a string for binary order: its first code point.
+def even_bucket(df: DataFrame, group_cols: Sequence[str], value: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: an order-consistent bucket of ``value``, with about as many rows in each bucket of a group.
 
-    UTF-8 byte order equals code-point order, so comparing first code points
-    agrees with comparing whole strings. NULL gets -2 and the empty string -1,
-    so NULL sorts first.
+    ``df`` has one row per group and distinct value. The borders are values drawn by their hash, about ``EVEN_BUCKETS`` a
+    group, so outliers and common beginnings don't crowd a bucket, and a repeated task finds the same borders.
+    NULL sorts first.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return (
-        F.when(col.isNull(), F.lit(-2))
-        .when(F.length(col) == 0, F.lit(-1))
-        .otherwise(F.ascii(col))
-        .cast("int")
-    )
-
-
-def linear_bucket(c: Column | str, lo: Column, hi: Column, n_buckets: int) -> Column:
-    """Order-consistent bucket of a number: its position among ``n_buckets`` equal cuts of [lo, hi]."""
-    col = F.col(c) if isinstance(c, str) else c
-    width = hi - lo
-    raw = F.floor((col - lo) / F.when(width > 0, width).otherwise(F.lit(1.0)) * F.lit(n_buckets))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1)).cast("int")
+    groups = list(group_cols)
+    sizes = df.groupBy(*groups).agg(F.count("*").alias("_size"))
+    drawn = df.join(sizes, groups).where(F.col(value).isNotNull() & (F.pmod(F.xxhash64(value), F.col("_size")) < EVEN_BUCKETS))
+    borders = drawn.groupBy(*groups).agg(F.sort_array(F.collect_set(value)).alias("_borders"))
+    below = F.filter("_borders", lambda border: border <= F.col(value))
+    return df.join(borders, groups, "left").withColumn(out_col, F.coalesce(F.size(below), F.lit(0))).drop("_borders")
