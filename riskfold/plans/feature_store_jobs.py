@@ -17,13 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from riskfold.operators.rollups import union_all
 from riskfold.plans import feature_matrix as fm
 from riskfold.plans.credit_encodings import category_dictionary
 from riskfold.plans.credit_features import spine
-from riskfold.session import shared_dir
+from riskfold.session import ensure_checkpoint_dir, shared_dir
 from riskfold.sources.feature_store import BlockDef, latest_commit, materialize, read_block
+from riskfold.sources.keyed_store import KeyedStore
+from riskfold.sources.schemas import CREDIT_SCHEMAS
 from riskfold.sources.store import files_fingerprint, row_hash, table_fingerprint
 from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
 
@@ -152,106 +154,87 @@ def feature_block_refresh(spark: SparkSession, base_dir: str, names: Sequence[st
 # ---------------------------------------------------------------- incremental merge
 
 
-def applicant_signatures(t: CreditTables) -> DataFrame:
+def applicant_signatures(t: CreditTables, names: Sequence[str] = tuple(CREDIT_SCHEMAS)) -> DataFrame:
     """(SK_ID_CURR, table_name, n_rows, row_hash): per applicant and table, an order-free
     content hash of the applicant's rows; any change to them changes the pair."""
-    parts = []
-    for name, df in t.as_dict().items():
-        parts.append(
-            df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row_hash(df.columns)).cast("string").alias("row_hash"))
-            .withColumn("table_name", F.lit(name))
+    parts = [
+        t.as_dict()[name].groupBy(KEY).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum(row_hash(t.as_dict()[name].columns)).cast("string").alias("row_hash"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(KEY, "table_name", "n_rows", "row_hash")
+        for name in names
+    ]
+    return union_all(parts)
 
 
-def _frequency_fingerprint(t: CreditTables) -> str:
-    """Fingerprint of the whole-table inputs that every applicant's features share."""
+def _whole_table_inputs(t: CreditTables, dictionary: DataFrame) -> dict[str, str]:
+    """Fingerprints of what all applicants' features share: the category dictionary, and the columns behind frequencies."""
     prev = t.previous_application.select("SELLERPLACE_AREA", "CHANNEL_TYPE")
-    return "|".join(map(str, table_fingerprint(prev)))
+    return {"dictionary": str(table_fingerprint(dictionary)), "frequencies": str(table_fingerprint(prev))}
 
 
-def write_matrix_state(spark: SparkSession, t: CreditTables, root: str, matrix: DataFrame) -> str:
-    """Store a long matrix with the signatures, dictionary and shared-input fingerprint it was built from."""
-    from riskfold.sources.feature_store import new_run_id
+def _file_prints(spark: SparkSession, base_dir: str | None) -> dict[str, str]:
+    return {n: str(files_fingerprint(spark, table_path(base_dir, n))) for n in CREDIT_SCHEMAS} if base_dir else {}
 
-    run = f"{root}/matrix/{new_run_id()}"
-    matrix.write.mode("errorifexists").parquet(f"{run}/rows")
-    applicant_signatures(t).write.mode("errorifexists").parquet(f"{run}/signatures")
-    category_dictionary(t).write.mode("errorifexists").parquet(f"{run}/dictionary")
-    info = {"run": run, "shared": _frequency_fingerprint(t)}
-    spark.createDataFrame([(run.rsplit("/", 1)[1], json.dumps(info))], "run string, info string").coalesce(1).write.mode(
-        "errorifexists"
-    ).json(f"{root}/matrix_commits/{run.rsplit('/', 1)[1]}")
-    return run
 
+def _matrix_store(spark: SparkSession, root: str) -> KeyedStore:
+    return KeyedStore(spark, f"{root}/matrix", KEY)
 
-def latest_matrix_state(spark: SparkSession, root: str) -> dict | None:
-    try:
-        commits = spark.read.json(f"{root}/matrix_commits/*")
-    except AnalysisException:
-        return None
-    row = commits.orderBy(F.desc("run")).first()
-    return json.loads(row["info"]) if row is not None else None
 
+def store_feature_matrix(spark: SparkSession, t: CreditTables, root: str, base_dir: str | None = None) -> DataFrame:
+    """Compute and store the full long matrix of ``t``, with what later merges need to find changes."""
+    store = _matrix_store(spark, root)
+    notes = {"shared": _whole_table_inputs(t, category_dictionary(t)), "files": _file_prints(spark, base_dir)}
+    state = store.write({"rows": fm.feature_matrix_long(t), "signatures": applicant_signatures(t)}, notes)
+    return store.read(state, "rows")
 
-def store_feature_matrix(spark: SparkSession, t: CreditTables, root: str) -> DataFrame:
-    """Compute and store the full long matrix of ``t``."""
-    run = write_matrix_state(spark, t, root, fm.feature_matrix_long(t))
-    return spark.read.parquet(f"{run}/rows")
 
-
-def _differs(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() > 0 or b.exceptAll(a).limit(1).count() > 0
-
-
-def upsert_feature_matrix(spark: SparkSession, t: CreditTables, root: str) -> DataFrame:
+def upsert_feature_matrix(spark: SparkSession, t: CreditTables, root: str, base_dir: str | None = None) -> DataFrame:
     """Merge recomputed rows for changed and new applicants into the stored matrix; drop vanished ones.
 
-    An applicant is recomputed when any of its rows in any table changed.
-    When a whole-table input changed (the category dictionary, or the seller
-    and channel columns behind the frequency features) every applicant it
-    reaches is recomputed: all applicants for the dictionary, those with
-    earlier applications for the frequencies.
+    An applicant is recomputed when any of its rows in any table changed, and only the buckets that hold such
+    applicants are written again. With ``base_dir``, the folder that ``t`` was read from, tables whose files are those of
+    the merge before are not searched for changes. When a whole-table input changed (the category
+    dictionary, or the seller and channel columns behind the frequency features) every applicant it
+    reaches is recomputed: all applicants for the dictionary, those with earlier applications for the frequencies.
     """
-    state = latest_matrix_state(spark, root)
+    store = _matrix_store(spark, root)
+    state = store.latest()
     if state is None:
-        return store_feature_matrix(spark, t, root)
-    run = state["run"]
-    stored = spark.read.parquet(f"{run}/rows")
-    old_sig = spark.read.parquet(f"{run}/signatures")
-    new_sig = applicant_signatures(t)
-    keys_now = spine(t).select(KEY)
+        return store_feature_matrix(spark, t, root, base_dir)
+    ensure_checkpoint_dir(spark)
+    files, before = _file_prints(spark, base_dir), state.notes["files"]
+    to_search = [n for n in CREDIT_SCHEMAS if n not in files or files[n] != before.get(n)]
+    dictionary = category_dictionary(t)
+    notes = {"shared": _whole_table_inputs(t, dictionary) if to_search else state.notes["shared"], "files": files}
+    if not to_search:
+        return store.read(state, "rows")
 
+    old = store.read(state, "signatures")
+    new = applicant_signatures(t, to_search).checkpoint()
+    same = F.col("o.n_rows").eqNullSafe(F.col("n.n_rows")) & F.col("o.row_hash").eqNullSafe(F.col("n.row_hash"))
     changed = (
-        old_sig.alias("o")
-        .join(new_sig.alias("n"), [KEY, "table_name"], "full")
-        .where(~(F.col("o.n_rows").eqNullSafe(F.col("n.n_rows")) & F.col("o.row_hash").eqNullSafe(F.col("n.row_hash"))))
-        .select(KEY)
+        old.where(F.col("table_name").isin(to_search)).alias("o").join(new.alias("n"), [KEY, "table_name"], "full").where(~same).select(KEY)
     )
-    dictionary = category_dictionary(t)
-    if _differs(spark.read.parquet(f"{run}/dictionary"), dictionary):
+    keys_now = spine(t).select(KEY)
+    if notes["shared"]["dictionary"] != state.notes["shared"]["dictionary"]:
         changed = changed.unionByName(keys_now)
-    if state.get("shared") != _frequency_fingerprint(t):
+    if notes["shared"]["frequencies"] != state.notes["shared"]["frequencies"]:
         changed = changed.unionByName(t.previous_application.select(KEY))
-    changed = changed.distinct()
+    changed = changed.distinct().checkpoint()
 
     to_compute = keys_now.join(changed, KEY, "left_semi")
     fresh = fm.to_long(
         fm.features_for_keys(t, to_compute, dictionary).select(*fm.ID_COLUMNS, *fm.FEATURES), fm.FEATURES
     )
-    kept = stored.join(changed, KEY, "left_anti").join(keys_now, KEY, "left_semi")
-    new_run = write_matrix_state(spark, t, root, kept.unionByName(fresh))
-    return spark.read.parquet(f"{new_run}/rows")
+    signatures = new.unionByName(old.where(~F.col("table_name").isin(to_search))).join(changed, KEY, "left_semi")
+    return store.read(store.merge(state, changed, {"rows": fresh, "signatures": signatures}, notes), "rows")
 
 
 def raw_table_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the seven raw tables with declared schemas into stored tables; (table_name, n_rows)."""
     from riskfold.sources.ingest import ingest_tables
-    from riskfold.sources.schemas import CREDIT_SCHEMAS
-    from riskfold.sources.tables import table_path
 
     target = shared_dir(spark, "riskfold-raw", hashlib.sha256(base_dir.encode()).hexdigest()[:16])
     sources = {name: table_path(base_dir, name) for name in CREDIT_SCHEMAS}
