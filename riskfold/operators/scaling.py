@@ -1,8 +1,8 @@
 """Feature scaling on the wide feature table (one row per entity, one column per feature).
 
-Statistics are fitted on the training rows only, for all features in one aggregation
-that returns a single row, and applied in a projection: scaling neither joins nor
-moves rows. NULL values stay NULL and are left out of the statistics; a feature
+Statistics are fitted on the training rows only, with one group per feature, which is
+reduced within each task before anything moves. They are applied in a projection, so
+scaling joins nothing. NULL values stay NULL and are left out of the statistics; a feature
 without training values becomes NULL.
 """
 
@@ -13,6 +13,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Features fitted at once. Spark sorts the rows when a task has more than 128 groups of quantile sketches.
+_FITTED_AT_ONCE = 100
+
+
+def _fit(train: DataFrame, features: Sequence[str], fit: Callable[[Column], Column]) -> dict[str, list[float | None]]:
+    """``fit`` of each feature that has a value, by name."""
+    found = {}
+    for start in range(0, len(features), _FITTED_AT_ONCE):
+        some = features[start : start + _FITTED_AT_ONCE]
+        values = train.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in some])).alias("i", "x"))
+        found |= {some[r["i"]]: r["fitted"] for r in values.groupBy("i").agg(fit(F.col("x")).alias("fitted")).collect()}
+    return {c: fitted for c, fitted in found.items() if fitted and fitted[0] is not None}
+
 
 def _scale(
     wide: DataFrame,
@@ -23,11 +36,10 @@ def _scale(
     apply: Callable[..., Column],
 ) -> DataFrame:
     """Replace each feature by ``apply(value, *statistics)``, its statistics being the array ``fit(value)``."""
-    value = {c: F.col(c).cast("double") for c in features}
-    train = wide.where(F.col(split_col) == F.lit(train_value))
-    fitted = train.agg(*[fit(value[c]).alias(c) for c in features]).first()
-    known = {c: fitted[c] for c in features if fitted[c] and fitted[c][0] is not None}
-    return wide.withColumns({c: apply(value[c], *known[c]) if c in known else F.lit(None).cast("double") for c in features})
+    known = _fit(wide.where(F.col(split_col) == F.lit(train_value)), features, fit)
+    return wide.withColumns(
+        {c: apply(F.col(c).cast("double"), *known[c]) if c in known else F.lit(None).cast("double") for c in features}
+    )
 
 
 def standard_scale(wide: DataFrame, features: Sequence[str], split_col: str = "split", train_value: str = "train") -> DataFrame:

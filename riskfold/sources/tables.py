@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskfold.sources.schemas import CREDIT_SCHEMAS
@@ -23,16 +22,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every float or double column."""
-    cols: list[Column] = []
-    changed = False
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            c = F.col(field.name)
-            cols.append(F.when(F.isnan(c), F.lit(None).cast(field.dataType)).otherwise(c).alias(field.name))
-            changed = True
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols) if changed else df
+    floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return df.replace(float("nan"), None, subset=floating) if floating else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
