@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,7 +28,7 @@ READ_BYTES = 1 << 16
 #: Shorter payloads are always stored in full, as a reference would save nothing.
 LEAST_REVISIT_BYTES = 1000
 RECORD_COLUMNS = (
-    "archive string, position long, record_id string, record_type string, target_uri string, refers_to string, "
+    "archive string, position long, record_id string, record_type string, written_at string, target_uri string, refers_to string, "
     "payload_bytes long, payload_digest string, payload binary, error string"
 )
 _MEMBER = b"\x1f\x8b\x08"
@@ -62,8 +63,8 @@ def _line_safe(text: str) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", text)
 
 
-def format_record(page_id: int | None, url: str | None, html: str, digest: str, refers_to: int | None) -> bytes:
-    """One record as a gzip member: the page as an HTTP response, or its HTTP header alone for a revisit."""
+def format_record(page_id: int | None, url: str | None, html: str, digest: str, refers_to: int | None, written_at: datetime) -> bytes:
+    """One record as a gzip member: the page as an HTTP response, or its HTTP header alone for a revisit. ``written_at`` is in UTC."""
     payload = html.encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -71,6 +72,7 @@ def format_record(page_id: int | None, url: str | None, html: str, digest: str,
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <{_RECORD_ID}{'' if page_id is None else page_id}>",
+        f"WARC-Date: {written_at:%Y-%m-%dT%H:%M:%SZ}",
         "Content-Type: application/http; msgtype=response",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"WARC-Block-Digest: sha1:{hashlib.sha1(block).hexdigest()}",
@@ -89,8 +91,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write the pages of ``with_revisits`` as archives in ``folder``; returns (archive, records), one row per file.
 
     Each task writes a file of its own under a new name. A task that is repeated after a lost executor
-    writes another; only files listed in the result belong to the archive set, so read those.
+    writes another; only files listed in the result belong to the archive set, so read those. All records are dated
+    with the time of this call, as pages don't say when they were fetched.
     """
+    now = datetime.now(UTC)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, count = None, 0
@@ -101,7 +105,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 name = f"pages-{uuid.uuid4().hex}.warc.gz"
                 out = store.open_output_stream(posixpath.join(base, name), compression=None)
             for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "payload_digest", "refers_to")), strict=True):
-                out.write(format_record(*row))
+                out.write(format_record(*row, now))
                 count += 1
         if out is not None:
             out.close()
@@ -146,6 +150,7 @@ def parse_record(content: bytes) -> dict:
     found = {
         "record_id": fields.get("warc-record-id", "").strip("<>") or None,
         "record_type": fields.get("warc-type"),
+        "written_at": fields.get("warc-date"),
         "target_uri": fields.get("warc-target-uri"),
         "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
     }
@@ -181,7 +186,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """
     kind = pa.schema(
         [("archive", pa.string()), ("position", pa.int64())]
-        + [(c, pa.string()) for c in ("record_id", "record_type", "target_uri", "refers_to")]
+        + [(c, pa.string()) for c in ("record_id", "record_type", "written_at", "target_uri", "refers_to")]
         + [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("error", pa.string())]
     )
 

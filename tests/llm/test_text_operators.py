@@ -5,8 +5,10 @@ import io
 import itertools
 import math
 import os
+import random
 import re
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -92,11 +94,23 @@ def test_archives_round_trip_and_damage(spark, tmp_path):
         assert (found[i]["payload_bytes"], found[i]["payload_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert (found[i]["record_type"], found[i]["refers_to"]) == (("revisit", 5) if i in (3, 4) else ("response", None))
         assert found[i]["error"] is None
-    record = lambda i: warc.format_record(i, None, "text", hashlib.sha1(b"text").hexdigest(), None)
+    record = lambda i: warc.format_record(i, None, "text", hashlib.sha1(b"text").hexdigest(), None, datetime(2020, 1, 2, 3, 4, 5))
     broken = record(1)[:60] + b"#deliberately damaged#" + record(2) + record(3)[:-9]
     rows = [(warc.parse_record(content), error) for _, content, error in warc.members(io.BytesIO(broken))]
     assert [r["record_id"] for r, error in rows if not error] == ["urn:page:2"]
     assert rows[0][1] and rows[-1][1]
+    assert {r["written_at"] for r, error in rows if not error} == {"2020-01-02T03:04:05Z"}
+
+
+def test_archives_of_long_repeated_and_no_pages(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    # Random digits hardly shrink, so this record takes several reads.
+    long = random.Random(1).randbytes(3 * warc.READ_BYTES).hex()
+    pages = spark.createDataFrame([(1, None, long), (2, "u", "short"), (2, "u", "short"), (None, "u", None)], schema)
+    found = warc.read_archives(warc.write_archives(warc.with_revisits(pages), str(tmp_path))).collect()
+    assert sorted(bytes(r["payload"]).decode() for r in found) == sorted([long, "short", "short", ""])
+    assert all(r["error"] is None and datetime.fromisoformat(r["written_at"]).tzinfo for r in found)
+    assert warc.archived_pages(warc.write_archives(warc.with_revisits(pages.limit(0)), str(tmp_path))).count() == 0
 
 
 def test_conversations_read_back_as_written(spark):
