@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +61,11 @@ def build_matrix(given: StepInputs, steps: Sequence[FeatureStep]) -> DataFrame:
 
     Of features with the same name the later step's is kept. Names are compared exactly, and may equal those of the key
     columns' companions. Applicants for whom a step has no row get NULL; a step that returns an applicant twice fails the job.
+    Each step's rows are joined to the applicants apart from the others', so a task needs no more memory for a longer list.
     """
     frames = [step.build(given) for step in steps]
     supplier = {name: i for i, frame in enumerate(frames) for name in frame.columns if name != KEY}
-    wide, slots = given.applicants.select(KEY, "split", LABEL), []
+    applicants, parts = given.applicants.select(KEY, "split", LABEL), []
     for i, (step, frame) in enumerate(zip(steps, frames, strict=True)):
         names = [name for name in frame.columns if supplier.get(name) == i]
         if not names:
@@ -73,13 +74,13 @@ def build_matrix(given: StepInputs, steps: Sequence[FeatureStep]) -> DataFrame:
         # Positions as names, so that no step's name can clash with another column.
         own = frame.select(KEY, F.struct(*(column(name).alias(f"v{k}") for k, name in enumerate(names))).alias("own"))
         message = F.lit(f"step {step.name} returned an applicant more than once")
-        once = own.groupBy(KEY).agg(F.first("own").alias(f"step{i}"), F.count("*").alias("n"))
+        once = own.groupBy(KEY).agg(F.first("own").alias("own"), F.count("*").alias("n"))
         once = once.where(F.when(F.col("n") > 1, F.raise_error(message)).otherwise(F.lit(True))).drop("n")
-        wide = wide.join(once, KEY, "left")
-        slots += [F.struct(F.lit(name).alias("feature"), F.col(f"step{i}.v{k}").alias("value")) for k, name in enumerate(names)]
-    if not slots:
-        return wide.select(KEY, "split", LABEL, F.lit("").alias("feature"), F.lit(None).cast("double").alias("value")).limit(0)
-    return wide.select(KEY, "split", LABEL, F.inline(F.array(*slots)))
+        values = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(f"own.v{k}").alias("value")) for k, name in enumerate(names)))
+        parts.append(applicants.join(once, KEY, "left").select(KEY, "split", LABEL, F.inline(values)))
+    if not parts:
+        return applicants.select(KEY, "split", LABEL, F.lit("").alias("feature"), F.lit(None).cast("double").alias("value")).limit(0)
+    return reduce(DataFrame.unionAll, parts)
 
 
 def step_inputs(spark: SparkSession, base_dir: str) -> StepInputs:

@@ -52,6 +52,17 @@ def test_steps_can_be_left_out_reordered_and_clash(given):
         matrix(given, step("twice", [(1, 1), (1, 2)], "a int"))
 
 
+def test_a_longer_list_of_steps_needs_no_longer_chain_of_joins(given):
+    def joins(node):
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        return (node.nodeName() == "Join") + max(map(joins, below), default=0)
+
+    steps = [step(f"step {i}", [(1, float(i))], f"f{i} double") for i in range(6)]
+    depth = [joins(fs.build_matrix(given, steps[:n])._jdf.queryExecution().analyzed()) for n in (1, 6)]
+    assert depth == [1, 1]
+    assert matrix(given, *steps)[1, "f5"] == 5.0
+
+
 def test_drift_equals_the_formula(spark):
     rng = np.random.default_rng(1)
     before = np.stack([rng.normal(size=400), np.where(rng.random(400) < 0.3, np.nan, rng.integers(0, 3, 400)), np.full(400, np.nan), np.append(np.ones(399), 1e9)], axis=1).astype(np.float32)
