@@ -7,11 +7,10 @@ count, then term). Weights are the term count times the smoothed inverse
 document frequency ``ln((1 + n) / (1 + df)) + 1``, L2-normalised per
 document.
 
-The whole job is DataFrame aggregation: one pass counts (document, term)
-pairs, a grouped pass counts document frequencies, and the vocabulary cap is a
-top-k whose per-partition candidates are bounded by ``max_terms``. Every
-document is tokenised whole, and once: the vocabulary and the weights share the
-counted pairs' shuffle.
+The whole job is DataFrame aggregation. The texts themselves are brought together by document, as they are
+several times smaller than their (document, term) pairs. From there on a document's terms are counted and weighed
+where they are, and only counts by term are exchanged. The vocabulary cap is a top-k whose per-partition
+candidates are bounded by ``max_terms``.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
 
 def term_counts(docs: DataFrame, id_col: str, text_col: str, stop_words: list[str] | None = None) -> DataFrame:
-    """(id, term, tf): how often each document has each term."""
+    """(id, term, tf): how often each document has each term. All rows of a document are in one partition."""
     stop = stop_words if stop_words is not None else StopWordsRemover.loadDefaultStopWords("english")
-    tokens = docs.select(
+    tokens = docs.select(id_col, text_col).repartition(id_col).select(
         F.col(id_col),
         F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0)).alias("term"),
     ).where(F.col("term").isNotNull() & ~F.col("term").isin(*stop))
@@ -55,7 +54,7 @@ def tfidf_long(
         "term_index", (F.row_number().over(Window.orderBy(F.desc("corpus_count"), F.asc("term"))) - 1).cast("int")
     )
     n_docs = docs.select(id_col).distinct().count()
-    weighted = tf.join(vocab.select("term", "term_index", "df"), on="term", how="inner").withColumn(
+    weighted = tf.join(F.broadcast(vocab.select("term", "term_index", "df")), on="term", how="inner").withColumn(
         "_w", F.col("tf") * (F.log(F.lit(1.0 + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
     )
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(id_col)))

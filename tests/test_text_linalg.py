@@ -50,3 +50,11 @@ def test_svd_projection_matches_numpy(spark):
     for i in range(40):
         assert got[i][0] == pytest.approx(proj[i, 0], abs=1e-6)
         assert got[i][1] == pytest.approx(proj[i, 1], abs=1e-6)
+
+
+def test_only_texts_are_brought_together_by_document(spark):
+    df = spark.createDataFrame([(1, "red blue red"), (2, "blue"), (1, "red")], "doc_id long, text string")
+    weights = tfidf_long(df, "doc_id", "text", min_df=1)
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(doc_id" in plan and not re.search(r"hashpartitioning\(doc_id#\d+L?, term", plan)
+    assert {(r["doc_id"], r["term"]) for r in weights.collect()} == {(1, "red"), (1, "blue"), (2, "blue")}
