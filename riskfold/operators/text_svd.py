@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.session import shared_dir
@@ -77,10 +77,14 @@ def leading_directions(rows: DataFrame, size: int, count: int = 2) -> np.ndarray
     return found * np.where(found[largest, np.arange(count)] < 0, -1.0, 1.0) if size else found
 
 
-def weigh(counts: DataFrame, terms: DataFrame, id_col: str) -> DataFrame:
-    """``terms`` joined to (id, term, tf), with each document's weights scaled to unit length."""
-    raw = counts.join(terms, "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    return raw.withColumn("weight", F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col))))
+def weigh(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(id, term, tf) with the columns of ``terms``, a table small enough for every task, and ``raw``: the weight before scaling."""
+    return counts.join(F.broadcast(terms), "term").withColumn("raw", F.col("tf") * F.col("idf"))
+
+
+def _length() -> Column:
+    """By which a document's weights are divided, so that their squares add up to 1."""
+    return F.sqrt(F.sum(F.col("raw") * F.col("raw")))
 
 
 def fit_text_svd(counts: DataFrame, n_docs: int, id_col: str, max_terms: int = 65536, min_df: int = 2) -> str:
@@ -95,9 +99,10 @@ def fit_text_svd(counts: DataFrame, n_docs: int, id_col: str, max_terms: int = 6
     kept = stats.orderBy(*order).limit(max_terms).withColumn("term_index", F.row_number().over(Window.orderBy(*order)) - 1)
     kept.select("term", "term_index", (1 + F.log((1.0 + n_docs) / (1 + F.col("df")))).alias("idf")).write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
-    cells = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
-    rows = weigh(counts, terms, id_col).groupBy(id_col).agg(cells.alias("cells"))
-    rows.select(F.col("cells.term_index").alias("terms"), F.col("cells.weight").alias("weights")).write.parquet(f"{folder}/rows")
+    cells = F.sort_array(F.collect_list(F.struct("term_index", "raw")))
+    rows = weigh(counts, terms).groupBy(id_col).agg(cells.alias("cells"), _length().alias("length"))
+    weights = F.transform("cells.raw", lambda raw: raw / F.col("length"))
+    rows.select(F.col("cells.term_index").alias("terms"), weights.alias("weights")).write.parquet(f"{folder}/rows")
     directions = leading_directions(spark.read.parquet(f"{folder}/rows"), terms.count())
     table = spark.createDataFrame([(i, *d) for i, d in enumerate(directions.tolist())], "term_index int, svd_1 double, svd_2 double")
     terms.join(table, "term_index").write.parquet(f"{folder}/model")
@@ -106,5 +111,5 @@ def fit_text_svd(counts: DataFrame, n_docs: int, id_col: str, max_terms: int = 6
 
 def apply_text_svd(docs: DataFrame, counts: DataFrame, model: DataFrame, id_col: str) -> DataFrame:
     """``docs`` with svd_1 and svd_2, from their (id, term, tf); 0 and 0 for documents without a known term."""
-    sums = [F.sum(F.col("weight") * F.col(c)).alias(c) for c in ("svd_1", "svd_2")]
-    return docs.join(weigh(counts, model, id_col).groupBy(id_col).agg(*sums), id_col, "left").fillna(0.0, ["svd_1", "svd_2"])
+    sums = [(F.sum(F.col("raw") * F.col(c)) / _length()).alias(c) for c in ("svd_1", "svd_2")]
+    return docs.join(weigh(counts, model).groupBy(id_col).agg(*sums), id_col, "left").fillna(0.0, ["svd_1", "svd_2"])

@@ -101,7 +101,10 @@ def test_text_directions_equal_numpy_and_score_new_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     counts = term_counts(docs, "doc_id", "text").cache()
     model = text_svd.fit_text_svd(counts.where("doc_id < 60 or doc_id > 79"), 64, "doc_id")
-    found = {r["doc_id"]: (r["svd_1"], r["svd_2"]) for r in text_svd.apply_text_svd(docs, counts, spark.read.parquet(model), "doc_id").collect()}
+    applied = text_svd.apply_text_svd(docs, counts, spark.read.parquet(model), "doc_id")
+    # Pairs are added up by document before they are exchanged.
+    assert "Window" not in applied._jdf.queryExecution().executedPlan().toString()
+    found = {r["doc_id"]: (r["svd_1"], r["svd_2"]) for r in applied.collect()}
     bags = [Counter(re.findall(r"\w\w+", (t or "").lower())) for t in texts]
     train = bags[:60] + bags[80:]
     terms = [w for w in words if sum(w in b for b in train) >= 2]
