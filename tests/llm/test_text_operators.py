@@ -154,6 +154,16 @@ def test_word_counts_and_scores_of_the_language_model(spark):
     assert context_mixing.score_documents(table(spark, []), remainder("doc_id", 5) != 1).count() == 0
 
 
+def test_frequent_words_are_spelt_out_too(spark):
+    """Words that occur equally often differ in how likely their spelling is."""
+    words = ["stone", "stones", "stony", "xq7#"]
+    rows = [(w.encode(), 40) for w in words] + [(f"sto{i}".encode(), 1) for i in range(10)] + [(b"", 20)]
+    context_mixing.ensure_checkpoint_dir(spark)
+    scores = [r["score"] for r in context_mixing.score_words(spark.createDataFrame(rows, "word binary, n long")).where("n = 40").collect()]
+    assert len(scores) == 4 and len({round(s, 6) for s in scores}) > 1
+    assert 0.3 < sum(10**s for s in scores) <= 1
+
+
 def test_word_order_counts_in_the_language_model(spark):
     # Each word has only two that follow it, so shuffled words are far less likely.
     def walk(seed: int) -> list[str]:
