@@ -89,3 +89,14 @@ def test_quantiles_equal_a_sort(spark):
     for own, found in zip(values.T, exact_quantiles(rows, values.shape[1], 10), strict=True):
         own = np.sort(own[~np.isnan(own)])
         assert found.tolist() == sorted({float(own[-(-k * len(own) // 10) - 1]) for k in range(1, 10)} if len(own) else set())
+
+
+def test_features_counted_together_have_their_own_sums():
+    rng, sizes = np.random.default_rng(8), [3, 65, 2, 7, 64, 3]
+    bins = np.stack([rng.integers(0, size, 6000) for size in sizes], axis=1).astype(np.uint8)
+    weights, rows = rng.integers(-1000, 1000, (2, 6000)).astype(float), np.flatnonzero(rng.random(6000) < 0.5)
+    drawn = np.array([True, True, False, True, True, True])
+    counter = boosting.Counter(bins, sizes)
+    assert len(counter.shared) < len(sizes)
+    expected = [[np.bincount(bins[rows, f], w[rows], 65) for f in np.flatnonzero(drawn)] for w in weights]
+    assert np.array_equal(counter.sums(rows, weights, drawn), expected)
