@@ -96,15 +96,14 @@ def latest_row_per_key(
     for i, c in enumerate([*ascending_ties, *rest]):
         order.append(F.col(c).isNull().alias(f"_n{i}"))
         order.append(F.col(c).alias(f"_v{i}"))
-    payload = F.struct(*[F.col(c) for c in columns if c != key]).alias("_row")
+    # All other columns are read back from the places by which rows are ordered.
+    place = {newest: "_newest"} | {c: f"_v{i}" for i, c in enumerate([*ascending_ties, *rest])}
     best = (
         df.where(F.col(newest).isNotNull())
         .groupBy(key)
-        .agg(F.min(F.struct(*order, payload)).alias("_best"))
-    )
-    return best.select(F.col(key), *[F.col(f"_best._row.{c}").alias(c) for c in columns if c != key]).select(
-        *columns
+        .agg(F.min(F.struct(*order, F.col(newest).alias("_newest"))).alias("_best"))
     )
+    return best.select(*[F.col(key) if c == key else F.col(f"_best.{place[c]}").alias(c) for c in columns])
 
 
 def category_count_pivot(

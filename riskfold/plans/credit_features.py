@@ -449,10 +449,10 @@ LOAN_SNAPSHOT_COLUMNS = (
 )
 
 
-def latest_loan_status(pos_cash_balance: DataFrame) -> DataFrame:
+def latest_loan_status(pos_cash_balance: DataFrame, columns: Sequence[str] = LOAN_SNAPSHOT_COLUMNS) -> DataFrame:
     """Each loan's latest snapshot: greatest month, then status ascending with NULL last."""
     return latest_row_per_key(
-        pos_cash_balance.select(*LOAN_SNAPSHOT_COLUMNS),
+        pos_cash_balance.select(*columns),
         key="SK_ID_PREV",
         newest="MONTHS_BALANCE",
         ascending_ties=("NAME_CONTRACT_STATUS",),
@@ -461,7 +461,7 @@ def latest_loan_status(pos_cash_balance: DataFrame) -> DataFrame:
 
 def loan_current_status(t: CreditTables, base: DataFrame | None = None) -> DataFrame:
     """Per applicant, loans whose latest snapshot is 'Active' and 'Completed'."""
-    latest = latest_loan_status(t.pos_cash_balance)
+    latest = latest_loan_status(t.pos_cash_balance, ["SK_ID_PREV", KEY, "MONTHS_BALANCE", "NAME_CONTRACT_STATUS"])
     counts = category_count_pivot(
         latest, KEY, "NAME_CONTRACT_STATUS", ["Active", "Completed"], "pos_cash_NAME_CONTRACT_STATUS_"
     )

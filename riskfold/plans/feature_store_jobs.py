@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from riskfold.operators.rollups import union_all
 from riskfold.plans import feature_matrix as fm
-from riskfold.plans.credit_encodings import category_dictionary
+from riskfold.plans.credit_encodings import saved_category_dictionary
 from riskfold.plans.credit_features import spine
 from riskfold.session import ensure_checkpoint_dir, shared_dir
 from riskfold.sources.feature_store import BlockDef, latest_commit, materialize, read_block
-from riskfold.sources.keyed_store import KeyedStore
+from riskfold.sources.keyed_store import KeyedStore, StoredState
 from riskfold.sources.schemas import CREDIT_SCHEMAS
 from riskfold.sources.store import files_fingerprint, row_hash, table_fingerprint
 from riskfold.sources.tables import CreditTables, load_credit_tables, table_path
@@ -182,12 +182,22 @@ def _matrix_store(spark: SparkSession, root: str) -> KeyedStore:
     return KeyedStore(spark, f"{root}/matrix", KEY)
 
 
+def _stored_rows(wide: DataFrame) -> DataFrame:
+    """The form in which the matrix is stored and merged: one row per applicant, all features as doubles."""
+    return wide.select(*fm.ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in fm.FEATURES])
+
+
+def _long_matrix(store: KeyedStore, state: StoredState) -> DataFrame:
+    return fm.to_long(store.read(state, "rows"), fm.FEATURES)
+
+
 def store_feature_matrix(spark: SparkSession, t: CreditTables, root: str, base_dir: str | None = None) -> DataFrame:
-    """Compute and store the full long matrix of ``t``, with what later merges need to find changes."""
+    """Compute and store the full matrix of ``t``, with what later merges need to find changes. Returns it in long form."""
     store = _matrix_store(spark, root)
-    notes = {"shared": _whole_table_inputs(t, category_dictionary(t)), "files": _file_prints(spark, base_dir)}
-    state = store.write({"rows": fm.feature_matrix_long(t), "signatures": applicant_signatures(t)}, notes)
-    return store.read(state, "rows")
+    dictionary = saved_category_dictionary(t)
+    notes = {"shared": _whole_table_inputs(t, dictionary), "files": _file_prints(spark, base_dir)}
+    rows = _stored_rows(fm.feature_matrix_wide(t, dictionary))
+    return _long_matrix(store, store.write({"rows": rows, "signatures": applicant_signatures(t)}, notes))
 
 
 def upsert_feature_matrix(spark: SparkSession, t: CreditTables, root: str, base_dir: str | None = None) -> DataFrame:
@@ -201,15 +211,16 @@ def upsert_feature_matrix(spark: SparkSession, t: CreditTables, root: str, base_
     """
     store = _matrix_store(spark, root)
     state = store.latest()
-    if state is None:
+    # Stores of an earlier version hold a row per feature and are written anew.
+    if state is None or set(store.read(state, "rows").columns) != {*fm.ID_COLUMNS, *fm.FEATURES}:
         return store_feature_matrix(spark, t, root, base_dir)
     ensure_checkpoint_dir(spark)
     files, before = _file_prints(spark, base_dir), state.notes["files"]
     to_search = [n for n in CREDIT_SCHEMAS if n not in files or files[n] != before.get(n)]
-    dictionary = category_dictionary(t)
+    dictionary = saved_category_dictionary(t)
     notes = {"shared": _whole_table_inputs(t, dictionary) if to_search else state.notes["shared"], "files": files}
     if not to_search:
-        return store.read(state, "rows")
+        return _long_matrix(store, state)
 
     old = store.read(state, "signatures")
     new = applicant_signatures(t, to_search).checkpoint()
@@ -225,11 +236,9 @@ def upsert_feature_matrix(spark: SparkSession, t: CreditTables, root: str, base_
     changed = changed.distinct().checkpoint()
 
     to_compute = keys_now.join(changed, KEY, "left_semi")
-    fresh = fm.to_long(
-        fm.features_for_keys(t, to_compute, dictionary).select(*fm.ID_COLUMNS, *fm.FEATURES), fm.FEATURES
-    )
+    fresh = _stored_rows(fm.features_for_keys(t, to_compute, dictionary))
     signatures = new.unionByName(old.where(~F.col("table_name").isin(to_search))).join(changed, KEY, "left_semi")
-    return store.read(store.merge(state, changed, {"rows": fresh, "signatures": signatures}, notes), "rows")
+    return _long_matrix(store, store.merge(state, changed, {"rows": fresh, "signatures": signatures}, notes))
 
 
 def raw_table_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from riskfold.plans import feature_matrix as fm
 from riskfold.sources.keyed_store import KeyedStore, StoreChanged
 from riskfold.sources.tables import load_credit_tables
 from tests.frames import assert_same_rows
+from tests.tables import tables
 
 STATS = ("sum", "mean", "max", "min", "std", "count")
 
@@ -103,3 +104,15 @@ def test_one_changed_applicant_rewrites_one_bucket_of_the_matrix(spark, data_roo
     assert sum(after.folders["rows"][b] != f for b, f in before.folders["rows"].items()) == 1
     expected = fm.feature_matrix_long(now)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_the_matrix_is_stored_with_one_row_per_applicant(spark, tmp_path):
+    t = tables(spark, application_train=[{"SK_ID_CURR": 1}, {"SK_ID_CURR": 2}], application_test=[{"SK_ID_CURR": 3}])
+    root = str(tmp_path)
+    store = KeyedStore(spark, f"{root}/matrix", "SK_ID_CURR")
+    assert store_feature_matrix(spark, t, root).count() == 3 * len(fm.FEATURES)
+    assert store.read(store.latest(), "rows").count() == 3
+    # A store that still has a row per feature is written anew.
+    store.write({"rows": fm.feature_matrix_long(t)})
+    assert upsert_feature_matrix(spark, t, root).count() == 3 * len(fm.FEATURES)
+    assert store.read(store.latest(), "rows").count() == 3
