@@ -47,6 +47,23 @@ def test_spread_out_rows_give_the_same_models_as_one_task(binned, monkeypatch):
     assert set(np.unique(alone[3].trees.feature)) <= {-1, 0, 2}
 
 
+def test_a_model_trained_along_with_others_equals_one_trained_by_itself(binned, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_A_STATE", 3)
+    fits = [Fit(4, held_out=0), Fit(50, follows=True)]
+    _, along = binned.fit(fits, PARAMS, alone_bytes=0)
+    assert 4 <= len(along.trees) < 50
+    same(along, binned.fit([Fit(len(along.trees))], PARAMS)[0])
+    assert len(binned.fit(fits, PARAMS)[1].trees) == 0
+
+
+def test_rounds_are_ranked_alike_in_one_range_and_in_many(binned, monkeypatch):
+    whole = binned.fit([Fit(3, held_out=0), Fit(3, held_out=1)], PARAMS)
+    monkeypatch.setattr(boosting, "_ROWS_A_RANGE", 100)
+    monkeypatch.setattr(boosting, "_BORDER_ROWS", 20)
+    for a, b in zip(whole, binned.fit([Fit(3, held_out=0), Fit(3, held_out=1)], PARAMS, alone_bytes=0), strict=True):
+        same(a, b)
+
+
 def test_a_longer_run_continues_a_shorter_one(binned):
     short, long = (binned.fit([Fit(rounds, held_out=0)], PARAMS)[0] for rounds in (10, 20))
     same(short, boosting.Fitted(long.trees[:10], long.curve[:10]))
